@@ -165,6 +165,7 @@ def _micros(t) -> int:
 
 def stage_sequential(df: DataFrame, mounts: ffs.MountTable, staging_dir: str, rule, *,
                      by: list[str], order: str, payload: str, namer: Callable[[dict, int], str],
+                     then_by: tuple[str, ...] = (),
                      mode: str = "lines", encoding: str = "UTF-8",
                      partitions: int | None = None) -> DataFrame:
     """One ordered pass per ``by`` group that both cuts and writes files.
@@ -187,7 +188,7 @@ def stage_sequential(df: DataFrame, mounts: ffs.MountTable, staging_dir: str, ru
         T.StructField(f"last_{order}", df.schema[order].dataType),
         T.StructField("open_ts", T.TimestampType()), T.StructField("by_marker", T.BooleanType())]
     schema = T.StructType(fields)
-    need = list(dict.fromkeys(list(by) + [order, payload] + rule.columns()))
+    need = list(dict.fromkeys(list(by) + [order, *then_by, payload] + rule.columns()))
     single_byte = mode == "lines" and encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8")
 
     def run(batches):
@@ -282,4 +283,4 @@ def stage_sequential(df: DataFrame, mounts: ffs.MountTable, staging_dir: str, ru
     n = partitions or default_partitions(df)
     prepared = df.select(*need)
     prepared = prepared.repartition(n, *by) if by else prepared.coalesce(1)
-    return prepared.sortWithinPartitions(*by, order).mapInArrow(run, schema)
+    return prepared.sortWithinPartitions(*by, order, *then_by).mapInArrow(run, schema)

@@ -64,11 +64,14 @@ def _encoder(mode: str, encoding: str):
 
 
 def stage_files(df: DataFrame, mounts: ffs.MountTable, staging_dir: str, *, file_cols: list[str],
-                name_col: str, order_col: str, payload_col: str, mode: str = "lines",
+                name_col: str, order_col: str, then_by: tuple[str, ...] = (), payload_col: str, mode: str = "lines",
                 encoding: str = "UTF-8", first_cols: tuple[str, ...] = (),
-                last_cols: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
+                last_cols: tuple[str, ...] = (), empty_rows: bool = False,
+                partitions: int | None = None) -> DataFrame:
     """Lazily stage one file per distinct ``file_cols`` value.  ``name_col`` is
-    the final name, taken from the file's first row.  Output, one row per file:
+    the final name, taken from the file's first row.  With ``empty_rows`` a
+    null payload creates the file without adding a row, so that empty inputs
+    still give an (empty) output file.  Output, one row per file:
     ``file_cols``, ``file_name``, ``staged``, ``n_rows``, ``size``, ``md5``,
     ``first_<order>``, ``last_<order>``, then ``first_cols`` and ``last_cols``
     as they are on the file's first and last row."""
@@ -83,7 +86,7 @@ def stage_files(df: DataFrame, mounts: ffs.MountTable, staging_dir: str, *, file
                T.StructField(f"last_{order_col}", df.schema[order_col].dataType)]
     fields += [df.schema[c] for c in first_cols] + [df.schema[c] for c in last_cols]
     schema = T.StructType(fields)
-    need = list(dict.fromkeys(file_cols + [name_col, order_col, payload_col, *first_cols, *last_cols]))
+    need = list(dict.fromkeys(file_cols + [name_col, order_col, *then_by, payload_col, *first_cols, *last_cols]))
 
     def run(batches):
         import hashlib
@@ -130,12 +133,15 @@ def stage_files(df: DataFrame, mounts: ffs.MountTable, staging_dir: str, *, file
                           "fc": {c: d[c][i] for c in first_cols}, "lc": {}}
                 vals = d[payload_col][i:j]
                 if any(v is None for v in vals):
-                    raise ValueError("a payload to write is null")
-                data = enc(vals)
-                st["stream"].write(data)
-                st["md5"].update(data)
-                st["n"] += j - i
-                st["size"] += len(data)
+                    if not empty_rows:
+                        raise ValueError("a payload to write is null")
+                    vals = [v for v in vals if v is not None]
+                if vals:
+                    data = enc(vals)
+                    st["stream"].write(data)
+                    st["md5"].update(data)
+                    st["n"] += len(vals)
+                    st["size"] += len(data)
                 st["last"] = d[order_col][j - 1]
                 st["lc"] = {c: d[c][j - 1] for c in last_cols}
                 i = j
@@ -150,7 +156,7 @@ def stage_files(df: DataFrame, mounts: ffs.MountTable, staging_dir: str, *, file
         prepared = prepared.repartition(n, *file_cols)
     else:
         prepared = prepared.coalesce(1)
-    return prepared.sortWithinPartitions(*file_cols, order_col).mapInArrow(run, schema)
+    return prepared.sortWithinPartitions(*file_cols, order_col, *then_by).mapInArrow(run, schema)
 
 
 def publish(manifest: DataFrame, mounts: ffs.MountTable, out_dir: str, *,
@@ -229,18 +235,19 @@ def commit(spark: SparkSession, mounts: ffs.MountTable, out_dir: str, job_dir: s
 
 def write_files(df: DataFrame, mounts: ffs.MountTable, out_dir: str, job_dir: str, *,
                 file_cols: list[str], name_col: str, order_col: str, payload_col: str,
+                then_by: tuple[str, ...] = (),
                 mode: str = "lines", encoding: str = "UTF-8", first_cols: tuple[str, ...] = (),
                 last_cols: tuple[str, ...] = (), precedence: list[str] | None = None,
-                partitions: int | None = None) -> DataFrame:
+                empty_rows: bool = False, partitions: int | None = None) -> DataFrame:
     """Stage one file per distinct ``file_cols`` value and publish it under
     ``out_dir``/``name_col``.  ``job_dir`` is a folder all executors share,
     such as one under ``spark.checkpoint.dir``; see :func:`commit`."""
 
     def make(staging_dir):
         return stage_files(df, mounts, staging_dir, file_cols=file_cols, name_col=name_col,
-                           order_col=order_col, payload_col=payload_col, mode=mode,
+                           order_col=order_col, then_by=then_by, payload_col=payload_col, mode=mode,
                            encoding=encoding, first_cols=first_cols, last_cols=last_cols,
-                           partitions=partitions)
+                           empty_rows=empty_rows, partitions=partitions)
 
     return commit(df.sparkSession, mounts, out_dir, job_dir, make, precedence=precedence,
                   partitions=partitions)

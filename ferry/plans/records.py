@@ -180,3 +180,51 @@ def sharded_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = records(spark, sf_dir).withColumn("shard", F.pmod(F.xxhash64("seq"), F.lit(3)))
     return _export(spark, sf_dir, "sharded_export", ex.Single(), df=df, by=["shard"],
                    template="file{shard}of3.txt").select("file_name", "n_rows", "size")
+
+
+def _read_back(spark: SparkSession, out_dir: str, subdir: str, pattern: str) -> DataFrame:
+    """List ``out_dir``/``subdir`` again, keep names fully matching
+    ``pattern`` and read the files back as lines."""
+    from ferry.sources import files as rd
+    from ferry.sources import listing
+    dirs = spark.createDataFrame([(out_dir.rstrip("/") + ("/" + subdir if subdir else ""), pattern)],
+                                 "dir_path string, pattern string")
+    found = listing.list_files(dirs, LOCAL, keep=["pattern"]) \
+        .where(listing.full_match(F.col("name"), F.col("pattern")))
+    return rd.read_lines(found.select("path", "name"), LOCAL, keep=["name"])
+
+
+def rolled_export_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write 10-row files out/output-%FILENUM.txt, list out/ by regex and read
+    them back: rows written against lines read per file."""
+    out, job = _dirs(spark, "rolled_export_roundtrip")
+    receipts = ex.export(records(spark, sf_dir), LOCAL, out, job, ex.Count(10), template="out/output-%FILENUM.txt")
+    back = _read_back(spark, out, "out", r"output-\d+\.txt").groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_lines"))
+    return receipts.withColumn("name", F.substring_index("file_name", "/", -1)) \
+        .join(back, "name", "left") \
+        .select("file_no", "file_name", "n_rows", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), "size")
+
+
+def entry_rolled_metric_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write 100-row files part-%FILENUM.txt, find them again by regex, read
+    them back and count lines per file and metric (the fourth CSV field)."""
+    out, job = _dirs(spark, "entry_rolled_metric_counts")
+    ex.export(records(spark, sf_dir), LOCAL, out, job, ex.Count(100), template=PART)
+    back = _read_back(spark, out, "", r"part-\d+\.txt")
+    metric = F.try_element_at(F.split(F.col("line"), ",", -1), F.lit(4))
+    return back.select(F.col("name").alias("file_name"), metric.alias("metric")) \
+        .groupBy("file_name", "metric").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def encoded_lines_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write each channel's payloads as ISO-8859-1 lines and read them back
+    with the same charset: what the encoding keeps."""
+    from ferry.sources import files as rd
+    out, job = _dirs(spark, "encoded_lines_roundtrip")
+    receipts = ex.export(records(spark, sf_dir), LOCAL, out, job, ex.Single(), by=["channel"],
+                         template="{channel}.latin1.txt", encoding="ISO-8859-1")
+    files = receipts.select("channel", F.col("published").alias("path"))
+    return rd.read_lines(files, LOCAL, keep=["channel"], encoding="ISO-8859-1", gunzip=False) \
+        .select("channel", "line_no", "line")
+

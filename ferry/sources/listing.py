@@ -110,14 +110,14 @@ def full_match(name: Column, pattern: Column) -> Column:
     a null or empty pattern matches everything.  Plain ``rlike`` would accept a
     match of part of the name."""
     anchored = F.concat(F.lit("\\A(?:"), pattern, F.lit(")\\z"))
-    return F.when(pattern.isNull() | (pattern == ""), F.lit(True)).otherwise(name.rlike(anchored))
+    return F.when(pattern.isNull() | (pattern == ""), F.lit(True)).otherwise(F.regexp(name, anchored))
 
 
 def check_patterns(dirs: DataFrame, pattern_col: str = "pattern") -> None:
     """Raise ``ValueError`` if any pattern does not compile, before listing."""
     p = F.col(pattern_col)
     probe = dirs.where(p.isNotNull() & (p != "")).select(
-        F.max(F.lit("").rlike(F.concat(F.lit("\\A(?:"), p, F.lit(")\\z")))).alias("x"))
+        F.max(F.regexp(F.lit(""), F.concat(F.lit("\\A(?:"), p, F.lit(")\\z")))).alias("x"))
     try:
         probe.collect()
     except Exception as e:  # Spark raises the JVM's PatternSyntaxException
