@@ -136,7 +136,7 @@ def kind(mounts: MountTable, path: str) -> str:
 
 def open_input(mounts: MountTable, path: str):
     fs, p = mounts.resolve(path)
-    return fs.open_input_stream(p)
+    return fs.open_input_stream(p, compression=None)
 
 
 def open_output(mounts: MountTable, path: str):
@@ -144,7 +144,7 @@ def open_output(mounts: MountTable, path: str):
     parent = posixpath.dirname(p)
     if parent:
         fs.create_dir(parent, recursive=True)
-    return fs.open_output_stream(p)
+    return fs.open_output_stream(p, compression=None)
 
 
 def move(mounts: MountTable, src: str, dst: str) -> None:

@@ -228,3 +228,102 @@ def encoded_lines_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rd.read_lines(files, LOCAL, keep=["channel"], encoding="ISO-8859-1", gunzip=False) \
         .select("channel", "line_no", "line")
 
+
+
+# -- reference SQL (DuckDB over the same tables) ---------------------------------
+# Each constant states what the job of the same name returns.
+
+_RECORDS = "SELECT * FROM out_records WHERE payload IS NOT NULL"
+
+ROLL_BY_COUNT_SQL = f"""
+WITH o AS (SELECT seq, payload, row_number() OVER (ORDER BY seq) - 1 AS rn FROM ({_RECORDS})),
+r AS (SELECT *, rn // 100000 AS f FROM o)
+SELECT CAST(f AS BIGINT) AS file_no, 'part-' || CAST(f AS VARCHAR) || '.txt' AS file_name,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(sum(octet_length(encode(payload)) + 1) AS BIGINT) AS size,
+       min(seq) AS first_seq, max(seq) AS last_seq,
+       md5(string_agg(payload || chr(10), '' ORDER BY rn)) AS md5
+FROM r GROUP BY f
+"""
+
+ROLL_BY_COUNT_PER_CHANNEL_SQL = f"""
+WITH o AS (SELECT channel, seq, payload,
+                  row_number() OVER (PARTITION BY channel ORDER BY seq) - 1 AS rn FROM ({_RECORDS})),
+r AS (SELECT *, rn // 10000 AS f FROM o)
+SELECT channel, CAST(f AS BIGINT) AS file_no,
+       channel || '/part-' || CAST(f AS VARCHAR) || '.txt' AS file_name,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(sum(octet_length(encode(payload)) + 1) AS BIGINT) AS size,
+       min(seq) AS first_seq, max(seq) AS last_seq,
+       md5(string_agg(payload || chr(10), '' ORDER BY rn)) AS md5
+FROM r GROUP BY channel, f
+"""
+
+ROLL_ON_MARKER_SQL = f"""
+WITH o AS (SELECT seq, payload, is_last, row_number() OVER (ORDER BY seq) AS rn FROM ({_RECORDS})),
+r AS (SELECT *, coalesce(sum(CASE WHEN is_last THEN 1 ELSE 0 END)
+                 OVER (ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS f FROM o)
+SELECT CAST(f AS BIGINT) AS file_no, 'part-' || CAST(f AS VARCHAR) || '.txt' AS file_name, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(sum(octet_length(encode(payload)) + 1) AS BIGINT) AS size, min(seq) AS first_seq, max(seq) AS last_seq,
+       md5(string_agg(payload || chr(10), '' ORDER BY rn)) AS md5
+FROM r GROUP BY f
+"""
+
+WRITE_LINES_SQL = f"""
+SELECT channel, channel || '.txt' AS file_name, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(sum(octet_length(encode(payload)) + 1) AS BIGINT) AS size,
+       md5(string_agg(payload || chr(10), '' ORDER BY seq)) AS md5
+FROM ({_RECORDS}) GROUP BY channel
+"""
+
+WRITE_BLOCKS_SQL = f"""
+SELECT channel, channel || '.bin' AS file_name, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(sum(octet_length(encode(payload))) AS BIGINT) AS size,
+       md5(string_agg(payload, '' ORDER BY seq)) AS md5
+FROM ({_RECORDS}) GROUP BY channel
+"""
+
+WRITE_SHARDED_SQL = f"""
+SELECT 'file' || CAST(device_id % 8 AS VARCHAR) || 'of8.txt' AS file_name, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(sum(octet_length(encode(payload)) + 1) AS BIGINT) AS size,
+       md5(string_agg(payload || chr(10), '' ORDER BY seq)) AS md5
+FROM ({_RECORDS}) GROUP BY device_id % 8
+"""
+
+WRITE_MANIFEST_SQL = f"""
+WITH r AS (SELECT payload, (row_number() OVER (ORDER BY seq) - 1) // 100000 AS f FROM ({_RECORDS}))
+SELECT 'part-' || CAST(f AS VARCHAR) || '.txt' AS file_name,
+       CAST(sum(octet_length(encode(payload)) + 1) AS BIGINT) AS size
+FROM r GROUP BY f
+"""
+
+ROLL_ON_NAME_CHANGE_SQL = f"""
+WITH o AS (SELECT seq, payload, file_name, row_number() OVER (ORDER BY seq) AS rn
+           FROM ({_RECORDS}) WHERE file_name IS NOT NULL),
+c AS (SELECT *, CASE WHEN lag(file_name) OVER (ORDER BY rn) IS DISTINCT FROM file_name THEN 1 ELSE 0 END AS chg
+      FROM o),
+r AS (SELECT *, sum(chg) OVER (ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS f FROM c)
+SELECT CAST(f AS BIGINT) AS file_no, min(file_name) AS raw_name, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(sum(octet_length(encode(payload)) + 1) AS BIGINT) AS size, min(seq) AS first_seq, max(seq) AS last_seq
+FROM r GROUP BY f
+"""
+
+ENTRY_ROLLED_METRIC_COUNTS_SQL = f"""
+WITH r AS (SELECT payload, row_number() OVER (ORDER BY seq) - 1 AS rn FROM ({_RECORDS})),
+l AS (SELECT rn // 100 AS f, unnest(regexp_split_to_array(payload, '\\r\\n|\\r|\\n')) AS line FROM r)
+SELECT 'part-' || CAST(f AS VARCHAR) || '.txt' AS file_name,
+       CASE WHEN len(string_split(line, ',')) >= 4 THEN string_split(line, ',')[4] END AS metric,
+       CAST(count(*) AS BIGINT) AS n_lines
+FROM l GROUP BY 1, 2
+"""
+
+REFERENCE_SQL = {
+    "roll_by_count": ROLL_BY_COUNT_SQL,
+    "roll_by_count_per_channel": ROLL_BY_COUNT_PER_CHANNEL_SQL,
+    "roll_on_marker": ROLL_ON_MARKER_SQL,
+    "write_lines": WRITE_LINES_SQL,
+    "write_atomic": WRITE_LINES_SQL,
+    "write_blocks": WRITE_BLOCKS_SQL,
+    "write_sharded": WRITE_SHARDED_SQL,
+    "write_manifest": WRITE_MANIFEST_SQL,
+    "roll_on_name_change": ROLL_ON_NAME_CHANGE_SQL,
+    "entry_rolled_metric_counts": ENTRY_ROLLED_METRIC_COUNTS_SQL,
+}
