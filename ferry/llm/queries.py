@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ferry.llm import licenses, mixing, repetition, token_counts
+from ferry.llm import licenses, mixing, repetition, token_counts, token_files
+from ferry.plans.workspace import run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +40,15 @@ def token_report(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """A mix of one and a half times the corpus with sources weighted 5, 2, 1 in turn."""
     return mixing.mixed_sizes(_table(spark, folder, "documents"), [5, 2, 1], 1.5)
+
+
+def token_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as token files and check what they hold."""
+    return write_and_sum(_table(spark, folder, "documents"))
+
+
+def write_and_sum(docs: DataFrame) -> DataFrame:
+    """Write token files to a fresh folder in shared storage; read them back as one row of sums per document."""
+    path = run_dir(docs.sparkSession, "token-files")
+    token_files.write_token_files(docs, word_tokenizer(), path, end_id=2)
+    return token_files.token_file_sums(docs.sparkSession, path).withColumnRenamed("document", "doc_id")

@@ -24,12 +24,12 @@ def cut(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 8
             yield batch.slice(a, b - a)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a table to a fresh folder under the shared checkpoint folder and read it back.
 
     Later jobs start from those files, so they neither repeat the work nor
     depend on an executor that may be gone.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
