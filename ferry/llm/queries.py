@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ferry.llm import licenses, mixing, repetition, token_counts, token_files
+from ferry.llm import interpolated_lm, jaccard_join, licenses, mixing, repetition, token_counts, token_files
 from ferry.plans.workspace import run_dir
 
 
@@ -22,6 +23,18 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = interpolated_lm.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles are three quarters alike."""
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents"), 75, 5)
+
+
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document names or carries."""
     return licenses.license_scan(_table(spark, folder, "documents"))
