@@ -33,6 +33,9 @@ LEARN_EVERY = 8
 #: Steps per doubling in which probabilities are kept for learning the weights.
 FINE = 4
 _ONE = np.uint64(1)
+#: Words and pairs are told apart by this many bits; sorted, most of them need not be sent.
+_BITS = 52
+_DROP = np.uint64(64 - _BITS)
 
 
 @dataclass
@@ -53,8 +56,8 @@ class Block:
         tokens = np.full(edges[-1], W.END, np.uint64)
         tokens[np.arange(len(w.hashes)) + w.owner()] = w.hashes
         before = np.concatenate([[W.END], tokens[:-1]]).astype(np.uint64)
-        pairs = W.mix(before * np.uint64(0xD6E8FEB86659FD93) + tokens) & ~_ONE
-        keys, place = np.unique(np.concatenate([tokens | _ONE, pairs, [W.END | _ONE]]), return_inverse=True)
+        pairs = W.mix(before * np.uint64(0xD6E8FEB86659FD93) + tokens) >> _DROP & ~_ONE
+        keys, place = np.unique(np.concatenate([tokens >> _DROP | _ONE, pairs, [W.END >> _DROP | _ONE]]), return_inverse=True)
         word, pair = place[:len(tokens)], place[len(tokens):-1]
         learn = np.repeat(training, np.diff(edges))
         own = np.bincount(word[learn], minlength=len(keys)) + np.bincount(pair[learn], minlength=len(keys))
@@ -97,7 +100,7 @@ def learn_weights(bucket: np.ndarray, estimates: np.ndarray, times: np.ndarray,
     return weights / weights.sum(1, keepdims=True)
 
 
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 12 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20) -> DataFrame:
     """Score every text by a model of the rows for which `training` is true.
 
     Returns (id, training, n_tokens, n_known, train_tokens, base_score, score).
@@ -114,7 +117,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     kind = dict(rows.dtypes)["id"]
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     blocks = max(LEARN_EVERY, -(-size // block_bytes))
-    ranges = max(1, blocks // 2)
+    ranges = blocks
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
 
     def block(table: pa.Table) -> Block:
@@ -122,7 +125,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def count(table: pa.Table) -> pa.Table:
         b = block(table)
-        group = (b.keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        group = (b.keys >> np.uint64(_BITS - 32)) * np.uint64(ranges) >> np.uint64(32)
         edges = np.searchsorted(group, np.arange(ranges + 1))
         full = np.flatnonzero(np.diff(edges))
         cut = [slice(edges[k], edges[k + 1]) for k in full]

@@ -1,8 +1,8 @@
 """Find near-duplicate texts: all pairs whose word n-gram sets are similar enough, and the groups they form.
 
-Sets are ordered by one rule for the whole corpus, common n-grams last.  Two
-similar sets must then share something near their front, so only fronts are
-compared:
+Sets are ordered by one rule for the whole corpus: n-grams of a single text
+first, common ones last.  Two similar sets must then share something near their
+front, so only fronts are compared:
 
 - **Light** sets enumerate all pairs of n-grams of their front.  Two light sets
   that are similar share such a pair, which unrelated texts seldom do.
@@ -30,10 +30,12 @@ from ferry.llm.tables import cut, stored
 from ferry.operators.components import components
 from ferry.session import ship_package
 
-#: Common n-grams that the order puts last; more would only save time.
-MOST_COMMON = 200_000
-#: An n-gram is common if so many texts of one batch hold it.
-COMMON_IN_BATCH = 4
+#: N-grams are told apart by so many bits, which leaves room for a text's place in its batch.
+GRAM_BITS = 50
+#: An n-gram is common if so many texts hold it; the order knows this many of the most common ones.
+COMMON, MOST_COMMON = 16, 200_000
+#: Largest bitmap of the n-grams that more than one text holds, in bits; beyond it the order gets coarser, not wrong.
+LARGEST_MAP = 1 << 30
 #: Above this size the pairs of a front outnumber any list.
 LARGEST_LIGHT = 64
 #: Texts and n-grams that one comparison task holds.
@@ -55,38 +57,63 @@ def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Sets:
-    """The different n-grams of each text of a batch, common ones last."""
+    """The different n-grams of each text of a batch, sorted."""
 
-    def __init__(self, texts: pa.Array, n: int, common: np.ndarray):
+    def __init__(self, texts: pa.Array, n: int):
         owner, gram = shingles(texts, n)
-        late = np.zeros(len(gram), np.int64)
-        if len(common):
-            order = np.argsort(common)
-            at = np.minimum(np.searchsorted(common[order], gram), len(common) - 1)
-            late = np.where(common[order][at] == gram, order[at] + 1, 0)
-        order = np.lexsort((gram, late, owner))
-        owner, gram = owner[order], gram[order]
-        new = np.ones(len(gram), bool)
-        new[1:] = (gram[1:] != gram[:-1]) | (owner[1:] != owner[:-1])
-        self.owner, self.gram = owner[new], gram[new]
+        key = np.sort(owner.astype(np.uint64) << np.uint64(GRAM_BITS) | gram >> np.uint64(64 - GRAM_BITS))
+        new = np.ones(len(key), bool)
+        new[1:] = key[1:] != key[:-1]
+        key = key[new]
+        self.owner = (key >> np.uint64(GRAM_BITS)).astype(np.int64)
+        self.gram = key & np.uint64((1 << GRAM_BITS) - 1)
         self.first = np.searchsorted(self.owner, np.arange(len(texts) + 1))
         self.size = np.diff(self.first)
         run = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(self.gram + _MUL), dtype=np.uint64)])
         self.print = W.mix(run[self.first[1:]] - run[self.first[:-1]] + self.size.astype(np.uint64)).view(np.int64)
 
-    def fronts(self, percent: int, light: int) -> tuple[np.ndarray, np.ndarray]:
-        """(text, signature) of every front: pairs for sets smaller than `light`, single n-grams for others and those near it."""
-        at = np.arange(len(self.gram)) - np.repeat(self.first[:-1], self.size)
-        spare = self.size - -(-percent * self.size // 100)  # what a similar set may lack
-        single = (self.size > 1) & (100 * self.size >= percent * light)
-        keep = single[self.owner] & (at <= spare[self.owner])
-        who, sig = [self.owner[keep]], [self.gram[keep]]
-        small = (self.size > 1) & (self.size < light)
-        for step in range(1, int(spare[small].max(initial=0)) + 2):
-            a = np.flatnonzero(small[self.owner] & (at + step <= spare[self.owner] + 1))
-            who.append(self.owner[a])
-            sig.append(W.mix(self.gram[a] * _MUL + self.gram[a + step]))
-        return np.concatenate(who), np.concatenate(sig)
+
+class Order:
+    """Where an n-gram stands: 0 if one text alone has it, 1 if several do, above that by how common it is."""
+
+    def __init__(self, shared: np.ndarray, common: np.ndarray):
+        self.shared = shared  # a bitmap over the leading bits of n-grams, as bytes
+        self.place = np.argsort(common)  # common: from less to more common
+        self.common = common[self.place]
+
+    def __call__(self, gram: np.ndarray) -> np.ndarray:
+        bit = (gram >> np.uint64(GRAM_BITS + 1 - (len(self.shared) * 8).bit_length())).astype(np.int64)
+        late = (self.shared[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(np.int64)
+        if len(self.common):
+            at = np.minimum(np.searchsorted(self.common, gram), len(self.common) - 1)
+            late = np.where(self.common[at] == gram, self.place[at] + 2, late)
+        return late
+
+
+def fronts(s: Sets, order: Order, percent: int, light: int) -> tuple[np.ndarray, np.ndarray]:
+    """(text, signature) of every front: pairs for sets smaller than `light`, single n-grams for others and those near it.
+
+    N-grams of a single text take up places at the front but meet nothing, so they post nothing.
+    """
+    late = order(s.gram)
+    met = np.flatnonzero(late)
+    met = met[np.lexsort((s.gram[met], late[met], s.owner[met]))]
+    owner, gram = s.owner[met], s.gram[met]
+    count = np.bincount(owner, minlength=len(s.size))
+    first = np.cumsum(count) - count
+    at = np.arange(len(met)) - first[owner] + (s.size - count)[owner]
+    spare = s.size - -(-percent * s.size // 100)  # what a similar set may lack
+    single = (s.size > 1) & (100 * s.size >= percent * light)
+    keep = single[owner] & (at <= spare[owner])
+    who, sig = [owner[keep]], [gram[keep]]
+    small = (s.size > 1) & (s.size < light)
+    for step in range(1, int(spare[small].max(initial=0)) + 2):
+        a = np.flatnonzero(small[owner] & (at + step <= spare[owner] + 1))
+        a = a[a + step < len(owner)]
+        a = a[owner[a] == owner[a + step]]
+        who.append(owner[a])
+        sig.append(W.mix(gram[a] * _MUL + gram[a + step]))
+    return np.concatenate(who), np.concatenate(sig)
 
 
 def _overlaps(sizes: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -138,26 +165,54 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = dict(rows.dtypes)["id"]
 
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(LARGEST_MAP, max(1 << 16, 1 << (size // 8).bit_length()))
+    ranges = max(1, min(bits // 8, 1 << (size // (16 << 20)).bit_length()))
+
     def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sets' sizes and prints, common n-grams (what = 1), and what scanning costs by size (what = 2)."""
+        """Sets' prints and sizes, n-grams with their texts by range (what = 1), and what scanning costs by size (what = 2)."""
         for b in cut(batches):
-            s = Sets(b.column("text"), shingle, np.zeros(0, np.uint64))
-            gram, place, times = np.unique(s.gram, return_inverse=True, return_counts=True)
-            often = times >= COMMON_IN_BATCH
-            met = np.where(often, 0, times - 1)[place]
-            small = (s.size > 0) & (s.size <= LARGEST_LIGHT)
-            scan = np.bincount(s.size[small], np.bincount(s.owner, met, minlength=b.num_rows)[small], LARGEST_LIGHT + 1) / b.num_rows
+            s = Sets(b.column("text"), shingle)
+            gram, times = np.unique(s.gram, return_counts=True)
+            edge = np.searchsorted(gram, np.arange(ranges + 1, dtype=np.uint64) * np.uint64((1 << GRAM_BITS) // ranges))
+            full = np.flatnonzero(np.diff(edge))
+            small = np.flatnonzero((s.size > 0) & (s.size <= LARGEST_LIGHT))
+            near = np.concatenate([s.gram[s.first[i]:s.first[i + 1]] for i in small]) if len(small) else gram[:0]
+            met = times[np.searchsorted(gram, near)] - 1
+            scan = np.bincount(np.repeat(s.size[small], s.size[small]), np.where(met < COMMON, met, 0), LARGEST_LIGHT + 1) / b.num_rows
             sizes = np.flatnonzero(scan)
-            n, m, k = b.num_rows, int(often.sum()), len(sizes)
+            n, m, k = b.num_rows, len(full), len(sizes)
+            blobs = lambda x: pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array([W.pack(x(edge[i], edge[i + 1])) for i in full], pa.binary()), pa.nulls(k, pa.binary())])
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.repeat([0, 1, 2], [n, m, k]).astype(np.int32)), pa.concat_arrays([b.column("id"), pa.nulls(m + k, b.column("id").type)]),
-                pa.array(np.concatenate([s.print, gram[often].view(np.int64), sizes])),
-                pa.array(np.concatenate([s.size, times[often], scan[sizes]]).astype(np.float64))], ["what", "id", "key", "value"])
-
-    seen = stored(rows.mapInArrow(survey, f"what int, id {kind}, key long, value double"), "set-survey")
+                pa.array(np.concatenate([s.print, full, sizes])), pa.array(np.concatenate([s.size, np.zeros(m), scan[sizes]]).astype(np.float64)),
+                blobs(lambda x, y: np.diff(gram[x:y], prepend=np.uint64(0))), blobs(lambda x, y: times[x:y])], ["what", "id", "key", "value", "grams", "times"])
+
+    def shared(table: pa.Table) -> pa.Table:
+        """The bitmap of a range's n-grams that several texts hold, and its most common ones."""
+        gram = np.concatenate([np.cumsum(W.unpack(g), dtype=np.uint64) for g in table.column("grams").to_pylist()])
+        times = np.concatenate([W.unpack(t) for t in table.column("times").to_pylist()])
+        order = np.argsort(gram)
+        gram, times = gram[order], times[order]
+        first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
+        gram, times = gram[first], np.add.reduceat(times, first)
+        several = gram[times > 1] >> np.uint64(GRAM_BITS + 1 - bits.bit_length())
+        marks = np.zeros(bits // ranges, np.uint8)
+        marks[(several % np.uint64(bits // ranges)).astype(np.int64)] = 1
+        top = np.flatnonzero(times >= COMMON)
+        top = top[np.argsort(times[top])][-(4 * MOST_COMMON // ranges + 1):]
+        return pa.table({"range": table.column("key")[:1], "marks": pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary()),
+                         "grams": pa.array([W.pack(gram[top])], pa.binary()), "times": pa.array([W.pack(times[top])], pa.binary())})
+
+    seen = stored(rows.mapInArrow(survey, f"what int, id {kind}, key long, value double, grams binary, times binary"), "set-survey")
     prints = seen.where("what = 0").select("id", F.col("key").alias("print"), F.col("value").cast("long").alias("size"))
-    top = seen.where("what = 1").groupBy("key").agg(F.sum("value").alias("n")).orderBy(F.desc("n"), "key").limit(MOST_COMMON).toPandas()
-    common = top["key"].to_numpy(np.int64).view(np.uint64)[::-1].copy()  # the most common last
+    found = seen.where("what = 1").select("key", "grams", "times").groupBy("key") \
+        .applyInArrow(shared, "range long, marks binary, grams binary, times binary").collect()  # of fixed size, see LARGEST_MAP
+    marks = np.zeros((ranges, bits // ranges // 8), np.uint8)
+    for r in found:
+        marks[r["range"]] = np.frombuffer(r["marks"], np.uint8)
+    grams, times = (np.concatenate([np.zeros(0, np.uint64), *(W.unpack(bytes(r[c])) for r in found)]) for c in ("grams", "times"))
+    order = Order(marks.reshape(-1), grams[np.lexsort((grams, times))][-MOST_COMMON:])
 
     # rows for pairs of a front against rows scanned in lists, by size
     by_size = {r["size"]: r["n"] for r in prints.where(F.col("size").between(2, LARGEST_LIGHT)).groupBy("size").agg(F.count("*").alias("n")).collect()}
@@ -170,15 +225,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in cut(batches):
-            s = Sets(b.column("text"), shingle, common)
-            who, sig = s.fronts(percent, light)
+            s = Sets(b.column("text"), shingle)
+            who, sig = fronts(s, order, percent, light)
             _, one = np.unique(W.mix(s.print[who].view(np.uint64)) + sig, return_index=True)  # copies post once per batch
             yield pa.RecordBatch.from_arrays([pa.array(sig[one].view(np.int64)), pa.array(s.print[who[one]])], ["sig", "print"])
 
-    posts = rows.select("text").mapInArrow(post, "sig long, print long")
+    posts = stored(rows.select("text").mapInArrow(post, "sig long, print long"), "set-fronts")
     met = posts.groupBy("sig").agg(F.min("print").alias("lead"), F.max("print").alias("last")).where("lead != last").select("sig", "lead")
     around = stored(posts.join(met, "sig").select("lead", "print").distinct(), "set-meetings")
-
     sets = _sets_of(rows, around, shingle)
     links = stored(_compare(prints, around, sets, percent), "set-links")
     groups = components(links.where("b is not null"))
@@ -209,10 +263,10 @@ def _sets_of(rows: DataFrame, around: DataFrame, shingle: int) -> DataFrame:
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = np.unpackbits(marks.view(np.uint8), bitorder="little")
         for b in cut(batches):
-            s = Sets(b.column("text"), shingle, np.zeros(0, np.uint64))
+            s = Sets(b.column("text"), shingle)
             _, one = np.unique(s.print, return_index=True)
             one = one[(met[s.print[one] & (bits - 1)] == 1) & (s.size[one] > 0)]
-            grams = [s.gram[s.first[i]:s.first[i + 1]].tobytes() for i in one]
+            grams = [W.pack(np.diff(s.gram[s.first[i]:s.first[i + 1]], prepend=np.uint64(0))) for i in one]
             yield pa.RecordBatch.from_arrays([pa.array(s.print[one]), pa.array(grams, pa.binary())], ["print", "grams"])
 
     return rows.select("text").mapInArrow(whole, "print long, grams binary").groupBy("print").agg(F.first("grams").alias("grams"))
@@ -235,7 +289,7 @@ def _compare(prints: DataFrame, around: DataFrame, sets: DataFrame, percent: int
     def compare(table: pa.Table) -> pa.Table:
         lead, i, j = (table.column(c)[0].as_py() for c in ("lead", "i", "j"))
         prints, own = table.column("print").to_numpy(), table.column("own").to_numpy()
-        grams = [np.frombuffer(g, np.uint64) for g in table.column("grams").to_pylist()]
+        grams = [np.cumsum(W.unpack(g), dtype=np.uint64) for g in table.column("grams").to_pylist()]
         size = np.array([len(g) for g in grams])
         common = _overlaps(size, np.concatenate(grams))
         linked = 100 * common >= percent * (size[:, None] + size[None] - common)

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from ferry.plans.workspace import run_dir
 
 
-def cut(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each piece hold about `limit` bytes; one longer text is a piece of its own."""
+def cut(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 8 << 20, most: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each piece hold about `limit` bytes; one longer text is a piece of its own.
+
+    No piece has more than `most` rows.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = (np.cumsum(size.astype(np.int64)) - size) // limit
+        group = (np.cumsum(size.astype(np.int64)) - size) // limit + np.arange(batch.num_rows) // most * (1 << 40)
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges, edges[1:]):
             yield batch.slice(a, b - a)
