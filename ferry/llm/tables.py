@@ -36,3 +36,31 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def summed(parts: DataFrame, size: int, block: int = 1 << 15) -> np.ndarray:
+    """Add up arrays of `size` numbers that tasks computed, given as rows (at int, data binary of float64).
+
+    `at` tells which block of the array a row holds.  Every block streams
+    through one task, which keeps only the running sum.
+    """
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for b in batches:
+            for at, data in zip(b.column("at").to_pylist(), b.column("data").to_pylist()):
+                one = np.frombuffer(data)
+                total[at] = total[at] + one if at in total else one
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["at", "data"])
+
+    out = np.zeros(size)
+    for r in parts.repartition(max(1, min(64, -(-size // block))), "at").mapInArrow(add, "at int, data binary").collect():
+        one = np.frombuffer(r["data"])
+        out[r["at"] * block:r["at"] * block + len(one)] = one
+    return out
+
+
+def in_blocks(array: np.ndarray, block: int = 1 << 15) -> pa.RecordBatch:
+    """An array as the rows that `summed` takes."""
+    flat = np.ascontiguousarray(array, np.float64).reshape(-1)
+    cuts = [flat[a:a + block].tobytes() for a in range(0, len(flat), block)]
+    return pa.RecordBatch.from_arrays([pa.array(range(len(cuts)), pa.int32()), pa.array(cuts, pa.binary())], ["at", "data"])
