@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import interpolated_lm, jaccard_join, licenses, mixing, repetition, token_counts, token_files
+from ferry.llm import decontamination, interpolated_lm, jaccard_join, licenses, mixing, quality, repetition, token_counts, token_files
 from ferry.plans.workspace import run_dir
 
 
@@ -50,6 +50,18 @@ def token_report(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.token_counts(_table(spark, folder, "documents"), word_tokenizer(), 2048)
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, exact or reworded."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """A mix of one and a half times the corpus with sources weighted 5, 2, 1 in turn."""
     return mixing.mixed_sizes(_table(spark, folder, "documents"), [5, 2, 1], 1.5)
