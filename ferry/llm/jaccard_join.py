@@ -38,6 +38,8 @@ COMMON, MOST_COMMON = 16, 200_000
 LARGEST_MAP = 1 << 30
 #: Above this size the pairs of a front outnumber any list.
 LARGEST_LIGHT = 64
+#: Text that a worker turns into sets at once.
+BATCH_BYTES = 3 << 20
 #: Texts and n-grams that one comparison task holds.
 BLOCK_TEXTS, BLOCK_GRAMS = 2000, 1_500_000
 _MUL = np.uint64(0xD6E8FEB86659FD93)
@@ -171,7 +173,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col
 
     def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sets' prints and sizes, n-grams with their texts by range (what = 1), and what scanning costs by size (what = 2)."""
-        for b in cut(batches):
+        for b in cut(batches, limit=BATCH_BYTES):
             s = Sets(b.column("text"), shingle)
             gram, times = np.unique(s.gram, return_counts=True)
             edge = np.searchsorted(gram, np.arange(ranges + 1, dtype=np.uint64) * np.uint64((1 << GRAM_BITS) // ranges))
@@ -224,7 +226,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col
     light = min(range(2, LARGEST_LIGHT + 2), key=lambda x: sum(pairs[n] for n in pairs if n < x) + sum(lists[n] for n in lists if n >= x))
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in cut(batches):
+        for b in cut(batches, limit=BATCH_BYTES):
             s = Sets(b.column("text"), shingle)
             who, sig = fronts(s, order, percent, light)
             _, one = np.unique(W.mix(s.print[who].view(np.uint64)) + sig, return_index=True)  # copies post once per batch
@@ -262,7 +264,7 @@ def _sets_of(rows: DataFrame, around: DataFrame, shingle: int) -> DataFrame:
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = np.unpackbits(marks.view(np.uint8), bitorder="little")
-        for b in cut(batches):
+        for b in cut(batches, limit=BATCH_BYTES):
             s = Sets(b.column("text"), shingle)
             _, one = np.unique(s.print, return_index=True)
             one = one[(met[s.print[one] & (bits - 1)] == 1) & (s.size[one] > 0)]
