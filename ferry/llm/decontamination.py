@@ -26,6 +26,8 @@ from ferry.session import ship_package
 #: Terms are hashed to so many; a document window and its step, in words.
 TERMS, WINDOW, STEP = 1 << 17, 24, 8
 RANK, POWER_STEPS = 96, 3
+#: A term in more than one text of so many weighs next to nothing.
+COMMON = 20
 #: Least cosine of a candidate.
 NEAR = 0.45
 #: Least share of a passage's words, in order: alone, or together with its answer.
@@ -163,9 +165,8 @@ def _search(rows: DataFrame, p: Passages, vectors: np.ndarray, idf: np.ndarray,
             for a in range(0, len(near), 4096):
                 at = near[a:a + 4096]
                 size = end[at] - start[at]
-                edge = np.cumsum(size) - size
-                t = term[np.repeat(start[at] - edge, size) + np.arange(size.sum())]
-                x = np.add.reduceat(vectors[t] * idf[t, None], edge, axis=0)
+                t = term[np.minimum(start[at][:, None] + np.arange(WINDOW), end[at][:, None] - 1)]
+                x = np.matmul((idf[t] * (np.arange(WINDOW) < size[:, None]))[:, None], vectors[t])[:, 0]
                 cosine = x @ p.latent.T / norm / np.maximum(np.linalg.norm(x, axis=1), 1e-9)[:, None]
                 for k, i in zip(*np.nonzero(cosine >= NEAR)):
                     d, words = text[at[k]], p.words[i]
@@ -199,7 +200,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text"))
     kind = dict(items.dtypes)["item"]
     n = rows.count()
-    idf = np.log((n + 1) / (document_frequency(rows) + 1)).clip(0.05).astype(np.float32)
+    idf = (np.log((n + 1) / (document_frequency(rows) + 1)) - np.log(COMMON)).clip(0.05).astype(np.float32)
     pieces = stored(_pieces(items), "benchmark-pieces")
     vectors = latent_space(pieces, idf)
     slices = max(1, -(-pieces.count() // SLICE))

@@ -79,11 +79,13 @@ def document_vectors(rows: DataFrame, vectors: np.ndarray) -> DataFrame:
         for b in cut(batches, limit=1 << 20):
             w = W.words_of(b.column("text"))
             out = np.zeros((b.num_rows, 2 * WIDTH + 1), np.float32)
-            full = np.flatnonzero(w.counts)
-            if len(full):
-                for k, row in enumerate(rows_of(w)):
-                    out[full, k * WIDTH:(k + 1) * WIDTH] = np.add.reduceat(vectors[row], w.first[full], axis=0) / w.counts[full, None]
-                out[:, -1] = np.log1p(w.counts) / 10
+            if len(w.hashes):
+                word, form = rows_of(w)
+                for i in np.flatnonzero(w.counts):
+                    a, z = w.first[i], w.first[i + 1]
+                    out[i, :WIDTH] = vectors[word[a:z]].mean(0)
+                    out[i, WIDTH:-1] = vectors[form[a:z]].mean(0)
+            out[:, -1] = np.log1p(w.counts) / 10
             yield pa.RecordBatch.from_arrays([b.column("id"), pa.array([x.tobytes() for x in out], pa.binary())], ["id", "vector"])
 
     return rows.mapInArrow(pool, f"id {dict(rows.dtypes)['id']}, vector binary")
