@@ -34,7 +34,7 @@ def _typed(value: Column, kind: str) -> tuple[Column, Column]:
 
 # -- CSV -----------------------------------------------------------------------
 
-_CSV_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+_CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _CSV_LINE = r'^(?:' + _CSV_FIELD + r')(?:,(?:' + _CSV_FIELD + r'))*$'
 
 
@@ -49,7 +49,7 @@ def parse_person_csv(lines: DataFrame, *, keep: list[str], fields=PERSON_FIELDS,
     """
     ln = F.col(line_col)
     df = lines.where(ln != "")
-    raw = F.regexp_extract_all(ln, F.lit(r'(?:^|,)(' + _CSV_FIELD + r')'), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), ln), F.lit(r',(' + _CSV_FIELD + r')'), 1)
     df = df.withColumn("_raw", raw).withColumn("_shape", ln.rlike(_CSV_LINE))
     checks = []
     values = []
@@ -78,7 +78,7 @@ def parse_person_csv(lines: DataFrame, *, keep: list[str], fields=PERSON_FIELDS,
 
 # -- record text ---------------------------------------------------------------
 
-_REC_VALUE = r'"(?:[^"\\]|\\["\\nrt])*"|[^,{}"=]*'
+_REC_VALUE = r'"[^"\\]*+(?:\\["\\nrt][^"\\]*+)*+"|[^,{}"=]*+'
 _REC_PAIR = r'[A-Za-z_][A-Za-z0-9_]*=(?:' + _REC_VALUE + r')'
 _REC_LINE = r'^\{' + _REC_PAIR + r'(?:,' + _REC_PAIR + r')*\}$'
 
@@ -192,17 +192,22 @@ ROSTER_SCHEMA = ", ".join(f"{n} {k}" for n, k in ROSTER_FIELDS)
 def export_csv(df: DataFrame, out_dir: str) -> None:
     """Headerless gzip CSV; fields needing it are quoted with doubled quotes;
     null is an empty field and an empty string is ``""``."""
-    df.write.mode("overwrite").option("compression", "gzip").option("header", False) \
-        .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
-        .option("ignoreTrailingWhiteSpace", False).option("nullValue", "").option("emptyValue", '""') \
-        .csv(out_dir)
+    def field(name: str, kind: str):
+        text = F.col(f"`{name}`").cast("string")
+        if kind != "string":
+            return F.coalesce(text, F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.isNull(), "").when((text == "") | text.rlike(r'[,"\r\n\t]|^\s|\s$'), quoted).otherwise(text)
+
+    df.select(F.concat_ws(",", *(field(n, k) for n, k in df.dtypes)).alias("value")) \
+        .write.mode("overwrite").option("compression", "gzip").text(out_dir)
 
 
 def import_csv(spark: SparkSession, in_dir: str, schema: str) -> DataFrame:
     """Read CSV files with a declared schema (never inferred)."""
     return spark.read.schema(schema).option("header", False).option("multiLine", True) \
         .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
-        .option("ignoreTrailingWhiteSpace", False).option("nullValue", "").option("emptyValue", "") \
+        .option("ignoreTrailingWhiteSpace", False).option("nullValue", "\u0000").option("emptyValue", "") \
         .option("nanValue", "NaN").option("mode", "FAILFAST").csv(in_dir)
 
 

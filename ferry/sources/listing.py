@@ -24,7 +24,7 @@ log = logging.getLogger("ferry.scan")
 def status_of(mounts: ffs.MountTable, directory) -> str:
     if directory is None or str(directory).strip() == "":
         return "empty_name"
-    k = ffs.kind(mounts, directory)
+    k = ffs.kind(mounts, ffs.strip_one_slash(directory))
     return {"dir": "ok", "file": "not_directory"}.get(k, "missing")
 
 

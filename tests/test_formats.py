@@ -56,3 +56,25 @@ def test_csv_parse(spark):
     assert got[1]["fname"] == "Reed, Jr" and got[1]["lname"] == 'say "hi"' and got[1]["score"] is None
     assert got[6]["fname"] is None and got[6]["lname"] == ""
     assert sorted(r["line_no"] for r in bad.collect()) == [2, 3, 4]
+
+
+def test_long_fields_and_empty_first_field(spark):
+    import json
+
+    from ferry.plans import formats as f
+    fields = [("a", "string"), ("b", "string"), ("n", "int")]
+    long = 'x "" ' * 20_000
+    lines = spark.createDataFrame([(1, f'"{long}",y,1'), (2, ",y,2"), (3, "a,,")], "i int, line string")
+    good, bad = f.parse_person_csv(lines, keep=["i"], fields=fields)
+    assert bad.count() == 0
+    assert {tuple(r) for r in good.collect()} == {(1, long.replace('""', '"'), "y", 1), (2, None, "y", 2), (3, "a", None, None)}
+    record = "{a=" + json.dumps('q" \\ ' * 20_000) + ",b=null,n=3}"
+    good, bad = f.parse_record_text(spark.createDataFrame([(1, record)], "i int, line string"), keep=["i"], fields=fields)
+    assert [tuple(r) for r in good.collect()] == [(1, 'q" \\ ' * 20_000, None, 3)]
+
+
+def test_csv_keeps_empty_strings_and_spaces(spark, tmp):
+    from ferry.plans import formats as f
+    rows = [(1, ""), (2, None), (3, " a\t"), (4, 'x,"y"'), (5, "two\nlines")]
+    f.export_csv(spark.createDataFrame(rows, "i int, s string"), tmp + "/csv")
+    assert sorted(map(tuple, f.import_csv(spark, tmp + "/csv", "i int, s string").collect())) == rows
