@@ -17,6 +17,7 @@ import os
 import numpy as np
 import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from ferry.llm import words as W
 
@@ -46,8 +47,12 @@ class WordEncoder:
         self.pattern = self._word_pattern()
         self.apart = self.pattern is not None
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self._letters = _byte_letters()
+        self._letters = {b: c for b, c in _byte_letters().items() if b != ord("\n")}
+        self._merger = Tokenizer(self.tokenizer.model)
+        self._merger.pre_tokenizer = WhitespaceSplit()
+        self._closes = self._closing() if self.apart else None
         self._specials = [t["content"] for t in self.config.get("added_tokens", [])]
+        self._pieces = regex.compile(f"{self.pattern.pattern}|\\n") if self.apart else None
         self.whole = self._prove_whole() if self.apart else {}
         self.forget()
 
@@ -76,14 +81,32 @@ class WordEncoder:
         pattern = regex.compile(pre[0]["pattern"]["Regex"])
         return None if any(pattern.search(f"a{c}a") and c in "".join(pattern.findall(f"a{c}a")) for c in _SPACES) else pattern
 
-    def _merge(self, piece: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize("".join(map(self._letters.__getitem__, piece.encode())))]
+    def _merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many pre-tokens by the merges alone, and the edges between them."""
+        if not pieces:
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        letters = "\n".join(pieces).encode().decode("latin-1").translate(self._letters).split("\n")
+        if self._closes is None:
+            lists = [[t.id for t in self.tokenizer.model.tokenize(x)] for x in letters]
+            return np.array([i for x in lists for i in x], np.uint32), np.cumsum([0, *map(len, lists)])
+        rows = [" ".join(letters[a:a + 1000]) for a in range(0, len(letters), 1000)]
+        ids = np.array([i for row in self._merger.encode_batch_fast(rows, add_special_tokens=False) for i in row.ids], np.uint32)
+        return ids, np.concatenate([[0], np.flatnonzero(self._closes[ids]) + 1])
+
+    def _closing(self) -> np.ndarray | None:
+        """Which ids close a pre-token, if the vocabulary marks word ends and has every byte in both forms."""
+        end, vocab = self.config["model"].get("end_of_word_suffix"), self.config["model"]["vocab"]
+        if not end or any(c not in vocab or c + end not in vocab for c in _byte_letters().values()):
+            return None
+        closes = np.zeros(max(vocab.values()) + 1, bool)
+        closes[[i for shown, i in vocab.items() if shown.endswith(end)]] = True
+        return closes
 
     def _prove_whole(self) -> dict[str, int]:
         """Vocabulary strings that, met as a pre-token, give exactly their own id."""
         end = self.config["model"].get("end_of_word_suffix") or ""
-        back = {c: b for b, c in self._letters.items()}
-        whole = {}
+        back = {c: b for b, c in _byte_letters().items()}
+        maybe = {}
         for shown, i in self.config["model"]["vocab"].items():
             if not shown.endswith(end) or len(shown) == len(end):
                 continue
@@ -91,22 +114,41 @@ class WordEncoder:
                 text = bytes(back[c] for c in shown[:len(shown) - len(end)]).decode()
             except (KeyError, UnicodeDecodeError):
                 continue
-            if self.pattern.findall(text) == [text] and self._merge(text) == [i]:
-                whole[text] = i
-        return whole
-
-    def encode_word(self, word: bytes) -> list[int]:
-        text = word.decode("utf-8", "replace")
-        if not _PLAIN.fullmatch(text) or any(s in text for s in self._specials):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        out: list[int] = []
-        for piece in self.pattern.findall(text.lower()):
-            i = self.whole.get(piece)
-            if i is None:
-                out += self._merge(piece)
-            else:
-                out.append(i)
-        return out
+            if self.pattern.findall(text) == [text]:
+                maybe[text] = i
+        ids, edges = self._merge(list(maybe))
+        return {text: i for (text, i), a, b in zip(maybe.items(), edges, edges[1:]) if b - a == 1 and ids[a] == i}
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many words one after another, and how many each word has."""
+        texts = b"\n".join(words).decode("utf-8", "replace").split("\n")
+        odd = [k for k, x in enumerate(texts) if not _PLAIN.fullmatch(x)]
+        special = regex.compile("|".join(map(regex.escape, self._specials))) if self._specials else None
+        if special and special.search("\n".join(texts)):
+            odd = sorted({*odd, *(k for k, x in enumerate(texts) if special.search(x))})
+        by_library = [e.ids for e in self.tokenizer.encode_batch_fast([texts[k] for k in odd], add_special_tokens=False)]
+        for k in odd:
+            texts[k] = ""
+
+        pieces = self._pieces.findall("\n".join(texts).lower())
+        whole = self.whole.get
+        code = np.fromiter((-1 if p == "\n" else whole(p, -2) for p in pieces), np.int64, len(pieces))
+        rest = np.flatnonzero(code == -2)
+        place: dict[str, int] = {}
+        back = np.fromiter((place.setdefault(pieces[i], len(place)) for i in rest.tolist()), np.int64, len(rest))
+        merged, edges = self._merge(list(place))
+        ids = np.concatenate([merged, np.maximum(code, 0).astype(np.uint32), np.array([i for x in by_library for i in x], np.uint32)])
+        at, size = len(merged) + np.arange(len(code)), (code >= 0).astype(np.int64)
+        at[rest], size[rest] = edges[back], np.diff(edges)[back]
+        owner = np.cumsum(code == -1)
+        if odd:  # words that the library encoded come as one more piece each
+            n = np.array([len(x) for x in by_library], np.int64)
+            order = np.argsort(np.concatenate([owner, odd]), kind="stable")
+            at = np.concatenate([at, len(merged) + len(code) + np.cumsum(n) - n])[order]
+            size, owner = np.concatenate([size, n])[order], np.concatenate([owner, odd])[order]
+        run = np.cumsum(size)
+        flat = ids[np.repeat(at - run + size, size) + np.arange(run[-1] if len(run) else 0)]
+        return flat, np.bincount(owner, size, len(words)).astype(np.int64)
 
     def _places(self, w: W.Words) -> np.ndarray:
         """Where each word's ids are remembered; new words are encoded first."""
@@ -119,9 +161,7 @@ class WordEncoder:
         new = np.flatnonzero(~found)
         if len(new):
             data = w.data.tobytes()
-            lists = [self.encode_word(data[a:b]) for a, b in zip(w.starts[first[new]].tolist(), w.ends[first[new]].tolist())]
-            size = np.fromiter(map(len, lists), np.int64, len(lists))
-            flat = np.fromiter((i for x in lists for i in x), np.uint32, int(size.sum()))
+            flat, size = self.encode_words([data[a:b] for a, b in zip(w.starts[first[new]].tolist(), w.ends[first[new]].tolist())])
             keys = np.concatenate([self.known, different[new]])
             order = np.argsort(keys, kind="stable")
             self.known = keys[order]
