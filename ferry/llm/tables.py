@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,11 +13,25 @@ from pyspark.sql import DataFrame
 from ferry.plans.workspace import run_dir
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    A Python worker stays for later tasks; what it keeps by then is missing to
+    the executor's other processes.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def cut(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 8 << 20, most: int = 1 << 14) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece hold about `limit` bytes; one longer text is a piece of its own.
 
-    No piece has more than `most` rows.
+    No piece has more than `most` rows.  After the last one, the worker gives
+    back the memory that it no longer uses.
     """
+    batch = None
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -25,6 +40,8 @@ def cut(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 8
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges, edges[1:]):
             yield batch.slice(a, b - a)
+    del batch
+    release_memory()
 
 
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
