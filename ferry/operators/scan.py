@@ -38,6 +38,13 @@ def _bucket_offsets(summary: DataFrame, by: list[str], sums: list[str]) -> DataF
     return summary.select(*by, BUCKET, *cols)
 
 
+def join_groups(df: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the columns of ``groups`` to each row of ``df``; a null key is a group like any other."""
+    renamed = groups.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return df.join(renamed, same, "inner").drop(*[f"_of_{k}" for k in keys])
+
+
 def prefix_sums(df: DataFrame, by: list[str], order: str, values: dict[str, Column], *,
                 inclusive: bool = False) -> DataFrame:
     """For each name -> numeric expression in ``values``, add that name holding
@@ -54,7 +61,7 @@ def prefix_sums(df: DataFrame, by: list[str], order: str, values: dict[str, Colu
     local = df.select("*", *[F.coalesce(F.sum(tmp[n]).over(w), F.lit(0)).alias(f"_loc_{n}") for n in names])
     summary = local.groupBy(*part).agg(*[F.sum(tmp[n]).alias(tmp[n]) for n in names])
     offsets = _bucket_offsets(summary, by, [tmp[n] for n in names])
-    joined = local.join(offsets, on=part, how="inner")
+    joined = join_groups(local, offsets, part)
     out = joined.select(*[c for c in df.columns if c not in tmp.values() and c != BUCKET],
                         *[(F.col(f"_loc_{n}") + F.col(f"_off_{tmp[n]}")).alias(n) for n in names])
     return out
@@ -88,5 +95,5 @@ def change_numbers(df: DataFrame, by: list[str], order: str, key: str, name: str
     wb_ex = wb.rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.select(*part, (F.coalesce(F.sum(F.col("_inner") + F.col("_head")).over(wb_ex), F.lit(0))
                                      + F.col("_head")).alias("_off"))
-    out = local.join(offsets, on=part, how="inner")
+    out = join_groups(local, offsets, part)
     return out.select(*[c for c in df.columns if c != BUCKET], (F.col("_off") + F.col("_loc")).alias(name))

@@ -209,6 +209,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
+def _check_owners(staged: DataFrame, owner: list[str]) -> None:
+    """Raise if files of two owners have one name: one would replace the other."""
+    shared = staged.groupBy("file_name").agg(F.countDistinct(F.struct(*owner)).alias("n")).where("n > 1").first()
+    if shared:
+        raise ValueError(f"{shared['n']} groups of {', '.join(owner)} write to one name, {shared['file_name']!r}")
+
+
 def commit(spark: SparkSession, mounts: ffs.MountTable, out_dir: str, job_dir: str,
            make_manifest, *, precedence: list[str] | None = None,
            partitions: int | None = None) -> DataFrame:
@@ -216,7 +223,11 @@ def commit(spark: SparkSession, mounts: ffs.MountTable, out_dir: str, job_dir: s
     job (see :func:`stage_files`); it is stored under ``job_dir``, published to
     ``out_dir`` and its receipts stored.  A rerun with the same ``job_dir``
     reuses a stored manifest instead of writing again and only finishes
-    publishing; a finished job just returns its receipts."""
+    publishing; a finished job just returns its receipts.
+
+    The last column of ``precedence`` orders the files of one writer and those
+    before it tell writers apart.  Two writers with a name in common raise
+    before anything is published."""
     out_dir = ffs.strip_one_slash(out_dir)
     job_id = posixpath.basename(job_dir.rstrip("/"))
     staging_dir = f"{out_dir}/{STAGING_PREFIX}{job_id}"
@@ -227,6 +238,8 @@ def commit(spark: SparkSession, mounts: ffs.MountTable, out_dir: str, job_dir: s
     if not _exists(spark, staged_path):
         make_manifest(staging_dir).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    if precedence and precedence[:-1]:
+        _check_owners(staged, precedence[:-1])
     published = publish(staged, mounts, out_dir, precedence=precedence, partitions=partitions)
     published.drop("staged").write.mode("overwrite").parquet(receipts_path)
     cleanup_staging(mounts, staging_dir)

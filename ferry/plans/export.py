@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ferry import fs as ffs
 from ferry.functions import templates
-from ferry.operators import rolling, writer
+from ferry.operators import rolling, scan, writer
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,7 @@ def with_file_names(assigned: DataFrame, *, by: list[str], order: str, template:
         F.col("_tmpl"), F.col("file_no"), open_col, session_tz=tz,
         channel=F.col(channel) if channel else None, time_if_null=time_if_null, **literals
     ).alias("file_name"))
-    return assigned.drop("file_name").join(named, on=keys, how="inner")
+    return scan.join_groups(assigned.drop("file_name"), named, keys)
 
 
 def export(df: DataFrame, mounts: ffs.MountTable, out_dir: str, job_dir: str, policy, *,
@@ -123,7 +123,8 @@ def export(df: DataFrame, mounts: ffs.MountTable, out_dir: str, job_dir: str, po
     policy defines them, ``open_ts`` and ``by_marker``.
 
     With ``collisions='last'`` a later file that resolves to an earlier file's
-    name replaces it and only the later one is reported.
+    name replaces it and only the later one is reported.  That holds within a
+    group of ``by``; a name shared by two groups is an error.
     """
     by = list(by)
     spark = df.sparkSession
