@@ -202,7 +202,8 @@ def publish(manifest: DataFrame, mounts: ffs.MountTable, out_dir: str, *,
     return done.where("_win").drop("_win")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """True once a table was written to ``path`` completely."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -233,9 +234,9 @@ def commit(spark: SparkSession, mounts: ffs.MountTable, out_dir: str, job_dir: s
     staging_dir = f"{out_dir}/{STAGING_PREFIX}{job_id}"
     staged_path = job_dir.rstrip("/") + "/staged"
     receipts_path = job_dir.rstrip("/") + "/receipts"
-    if _exists(spark, receipts_path):
+    if is_stored(spark, receipts_path):
         return spark.read.parquet(receipts_path)
-    if not _exists(spark, staged_path):
+    if not is_stored(spark, staged_path):
         make_manifest(staging_dir).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     if precedence and precedence[:-1]:

@@ -240,9 +240,10 @@ def _read_exact(stream, n: int) -> bytes:
 
 
 def file_digests(files: DataFrame, mounts: ffs.MountTable, path_col: str = "path", *,
-                 keep: Iterable[str] = (), partitions: int | None = None) -> DataFrame:
+                 keep: Iterable[str] = (), partitions: int | None = None, read: bool = True) -> DataFrame:
     """``exists``, ``is_dir``, ``size`` and ``md5`` (hex) of each named path,
-    computed where the file lies.  Missing paths give ``exists`` false."""
+    computed where the file lies.  Missing paths give ``exists`` false.  With
+    ``read`` false no file is opened and ``md5`` is null."""
     import hashlib
     keep = [c for c in keep if c != path_col]
     schema = _out_schema(files, keep, [T.StructField(path_col, T.StringType()),
@@ -262,7 +263,9 @@ def file_digests(files: DataFrame, mounts: ffs.MountTable, path_col: str = "path
                 k = ffs.kind(mounts, path) if path else "missing"
                 row["exists"] = k != "missing"
                 row["is_dir"] = k == "dir"
-                if k == "file":
+                if k == "file" and not read:
+                    row["size"] = ffs.file_info(mounts, path).size
+                elif k == "file":
                     h = hashlib.md5()
                     n = 0
                     with ffs.open_input(mounts, path) as s:

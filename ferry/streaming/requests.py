@@ -44,7 +44,6 @@ def read_requested_files(spark: SparkSession, requests_path: str, mounts: ffs.Mo
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    from ferry.operators.writer import _exists
     if not _exists_any(spark, out_path):
         return spark.createDataFrame([], f"{key_col} bigint, path string, line_no bigint, line string")
     return spark.read.parquet(out_path).drop("batch")
