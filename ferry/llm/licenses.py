@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known licence sentences, as they read in the licences, by identifier.
+#: Known licence sentences, as they read in the licences, by identifier.  Texts are split at _SENTENCE_END, so none goes across one.
 SENTENCES = {
     "ApacheLicensed": "Licensed under the Apache License, Version 2.0",
     "ApacheHeader": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "ApacheMayNotUse": "You may not use this file except in compliance with the License",
     "ApacheCopyAt": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "ApacheCopy": "You may obtain a copy of the License at",
+    "ApacheURL": "http://www.apache.org/licenses/LICENSE-2.0",
     "ApacheAsIs": "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied",
     "ApacheSee": "See the License for the specific language governing permissions and limitations under the License",
     "MITReleased": "Released under the MIT License",
@@ -29,11 +31,16 @@ SENTENCES = {
     "BSDBinary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "BSDEndorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "GPL3Work": "This work is licensed under the GNU General Public License, version 3",
-    "GPLFree": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "GPL2Free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "GPLFree": "This program is free software",
+    "GPL3Terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "GPLTerms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "Version2OrLater": "either version 2 of the License, or (at your option) any later version",
+    "Version3OrLater": "either version 3 of the License, or (at your option) any later version",
     "GPLHope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
     "GPLImplied": "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
-    "LGPLFree": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "LGPLFree": "This library is free software",
+    "LGPLTerms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "Version21OrLater": "either version 2.1 of the License, or (at your option) any later version",
     "MPL2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "CCBY": "Licensed under CC BY 4.0",
     "CCBYSA": "Licensed under CC BY-SA 4.0",
@@ -47,14 +54,15 @@ SENTENCES = {
 #: Licence and the sentences that show it, in order.  A rule takes its sentences away from later rules.
 RULES = [
     ("Apache-2.0", ["ApacheHeader", "ApacheMayNotUse", "ApacheCopyAt", "ApacheAsIs", "ApacheSee"]),
+    ("Apache-2.0", ["ApacheHeader", "ApacheMayNotUse", "ApacheCopy", "ApacheURL", "ApacheAsIs", "ApacheSee"]),
     ("Apache-2.0", ["ApacheHeader"]), ("Apache-2.0", ["ApacheLicensed"]),
     ("MIT", ["MITGrant", "MITNotice", "MITAsIs"]), ("MIT", ["MITReleased"]), ("MIT", ["MITLicensed"]),
     ("ISC", ["ISCGrant"]),
     ("BSD-3-Clause", ["BSDPre", "BSDSource", "BSDBinary", "BSDEndorse"]),
     ("BSD-2-Clause", ["BSDPre", "BSDSource", "BSDBinary"]),
-    ("GPL-3.0-or-later", ["GPLFree", "GPLHope"]), ("GPL-3.0-or-later", ["GPLFree"]),
-    ("GPL-2.0-or-later", ["GPL2Free", "GPLHope"]), ("GPL-2.0-or-later", ["GPL2Free"]), ("GPL-3.0-only", ["GPL3Work"]),
-    ("LGPL-2.1-or-later", ["LGPLFree"]), ("MPL-2.0", ["MPL2"]),
+    ("GPL-3.0-or-later", ["GPL3Terms"]), ("GPL-3.0-or-later", ["GPLTerms", "Version3OrLater"]),
+    ("GPL-2.0-or-later", ["GPLTerms", "Version2OrLater"]), ("GPL-3.0-only", ["GPL3Work"]),
+    ("LGPL-2.1-or-later", ["LGPLTerms", "Version21OrLater"]), ("MPL-2.0", ["MPL2"]),
     ("CC-BY-4.0", ["CCBY"]), ("CC-BY-SA-4.0", ["CCBYSA"]), ("CC-BY-NC-4.0", ["CCBYNC"]),
     ("CC-BY-4.0", ["CCBYLong"]), ("CC-BY-SA-4.0", ["CCBYSALong"]), ("CC-BY-NC-4.0", ["CCBYNCLong"]),
     ("Unlicense", ["Unlicense"]),
@@ -63,8 +71,8 @@ RULES = [
 #: Every known sentence and every text worth reporting holds one of these.
 HINTS = ("licen", "permission", "redistribut", "copyright", "warrant", "free software", "public domain", "without fee", "spdx")
 
-#: A sentence ends at a stop before white space, at an empty line, or at a list number on a new line.
-_SENTENCE_END = r"[.;:!?]+(?=\s|$)|\n[^\p{L}\p{N}\n]*\n|\n[^\p{L}\p{N}\n]*(?:[0-9a-z][.)])\s"
+#: A sentence ends at a stop before white space, at an empty line, or at a list number on a new line; "v. 2.0" goes on.
+_SENTENCE_END = r"(?<!\b[vV])[.;:!?]+(?=\s|$)|\n[^\p{L}\p{N}\n]*\n|\n[^\p{L}\p{N}\n]*(?:[0-9a-z][.)])\s"
 
 
 def _normal(text: Column) -> Column:

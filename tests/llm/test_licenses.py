@@ -34,6 +34,49 @@ def test_rules(spark):
     assert L.license_scan(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+GPL3 = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+GPL2 = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+"""
+LGPL = """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.
+"""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+
+
+def test_standard_headers(spark):
+    want = [(GPL3, "GPL-3.0-or-later"), (GPL2, "GPL-2.0-or-later"), (GPL2.replace("version 2", "version 3"), "GPL-3.0-or-later"),
+            (LGPL, "LGPL-2.1-or-later"), (MPL, "MPL-2.0"), (APACHE, "Apache-2.0")]
+    texts = [(i, "/* Copyright (C) 2020 Somebody */\n\n" + text + "\nint main;") for i, (text, _) in enumerate(want)]
+    got = {r.doc_id: r for r in L.license_scan(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    for i, (_, name) in enumerate(want):
+        assert (got[i].licenses, got[i].unmatched) == ([name], False), got[i]
+    assert got[5].sentences == ["ApacheHeader", "ApacheMayNotUse", "ApacheCopy", "ApacheURL", "ApacheAsIs", "ApacheSee"]
+
+
+def test_every_rule_finds_its_sentences(spark):
+    texts = [(i, ".\n\n".join(L.SENTENCES[s] for s in ids) + ".") for i, (_, ids) in enumerate(L.RULES)]
+    for r in L.license_scan(spark.createDataFrame(texts, "doc_id long, text string")).collect():
+        name, ids = L.RULES[r.doc_id]
+        assert (r.sentences, r.licenses) == (ids, [name]), r
+
+
 def test_every_known_sentence_has_a_hint_or_a_rule():
     for name, s in L.SENTENCES.items():
         if name in {i for _, ids in L.RULES for i in ids[:1]}:
