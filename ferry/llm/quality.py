@@ -4,10 +4,12 @@ Every word has a fixed random index vector with a few entries of plus or minus
 one.  A word's own vector is the sum of its neighbours' index vectors over the
 whole corpus, so words used alike have like vectors, and no vocabulary has to
 be kept: rows are chosen by hash.  Besides itself a word has a form, such as
-upper case or a trailing symbol, with a vector of its own.  A document is the
-mean of its words' vectors; a small network with two layers, trained on
-labelled documents, turns it into a probability, and one temperature brings
-the probabilities in line with labels that training did not see.
+upper case or a trailing symbol, with a vector of its own.  Neighbouring words
+and neighbouring forms are summed in separate halves of a vector, as the few
+forms would drown the words in one sum.  A document is the mean of its words'
+vectors; a small network with two layers, trained on labelled documents, turns
+it into a probability, and one temperature brings the probabilities in line
+with labels that training did not see.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from ferry.llm import words as W
 from ferry.llm.tables import cut, in_blocks, stored, summed
 from ferry.session import ship_package
 
-#: Rows for words and for forms, and the length of a vector.
+#: Rows for words and for forms, and the length of an index vector; a row's vector has two such halves.
 WORD_ROWS, FORM_ROWS, WIDTH = 1 << 13, 1 << 11, 32
 #: Labelled documents that the network is fitted on at most; those with the least hash of their id.
 MOST_LABELLED = 20_000
@@ -57,20 +59,21 @@ def word_vectors(rows: DataFrame) -> np.ndarray:
     size = WORD_ROWS + FORM_ROWS
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * WIDTH)
+        total = np.zeros(size * 2 * WIDTH)
         places = [_index(np.arange(size), k) for k in range(2)]
         for b in cut(batches, limit=4 << 20):
             w = W.words_of(b.column("text"))
             word, form = rows_of(w)
             near = np.flatnonzero(np.diff(w.owner()) == 0)
-            for left, right in ((word, form), (form, word), (form, form)):
-                for a, c in ((left[near], right[near + 1]), (right[near + 1], left[near])):
-                    for place, sign in places:
-                        total += np.bincount(a * WIDTH + place[c], sign[c], len(total))
+            for left in (word, form):
+                for half, right in enumerate((word, form)):
+                    for a, c in ((left[near], right[near + 1]), (left[near + 1], right[near])):
+                        for place, sign in places:
+                            total += np.bincount((2 * a + half) * WIDTH + place[c], sign[c], len(total))
         yield in_blocks(total)
 
-    v = summed(rows.select("text").mapInArrow(count, "at int, data binary"), size * WIDTH).reshape(size, WIDTH)
-    return (v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    v = summed(rows.select("text").mapInArrow(count, "at int, data binary"), size * 2 * WIDTH).reshape(size, 2, WIDTH)
+    return (v / np.maximum(np.linalg.norm(v, axis=2, keepdims=True), 1e-9)).astype(np.float32).reshape(size, 2 * WIDTH)
 
 
 def document_vectors(rows: DataFrame, vectors: np.ndarray) -> DataFrame:
@@ -78,13 +81,13 @@ def document_vectors(rows: DataFrame, vectors: np.ndarray) -> DataFrame:
     def pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in cut(batches, limit=1 << 20):
             w = W.words_of(b.column("text"))
-            out = np.zeros((b.num_rows, 2 * WIDTH + 1), np.float32)
+            out = np.zeros((b.num_rows, 4 * WIDTH + 1), np.float32)
             if len(w.hashes):
                 word, form = rows_of(w)
                 for i in np.flatnonzero(w.counts):
                     a, z = w.first[i], w.first[i + 1]
-                    out[i, :WIDTH] = vectors[word[a:z]].mean(0)
-                    out[i, WIDTH:-1] = vectors[form[a:z]].mean(0)
+                    out[i, :2 * WIDTH] = vectors[word[a:z]].mean(0)
+                    out[i, 2 * WIDTH:-1] = vectors[form[a:z]].mean(0)
             out[:, -1] = np.log1p(w.counts) / 10
             yield pa.RecordBatch.from_arrays([b.column("id"), pa.array([x.tobytes() for x in out], pa.binary())], ["id", "vector"])
 

@@ -1,5 +1,7 @@
 """The classifier on labels that it has not seen."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from ferry.llm.quality import score_quality
@@ -18,6 +20,16 @@ def test_held_out_labels(spark, data_dir):
     assert area > 0.95 and (good >= 0.3).mean() > 0.97 and abs(held.score.mean() - held.quality.mean()) < 0.05
 
 
+def test_texts_that_differ_only_in_their_words(spark):
+    """Made-up texts: all words are of six small letters, and each label has topics of its own."""
+    r = random.Random(4)
+    topics = [["".join(r.choice("abcdefghij") for _ in range(6)) for _ in range(40)] for _ in range(10)]
+    docs = [(i, " ".join(r.choice(topics[i % 10]) for _ in range(60))) for i in range(1000)]
+    labels = spark.createDataFrame([(i, int(i % 10 < 5)) for i in range(1000)], "doc_id long, quality int")
+    got = score_quality(spark.createDataFrame(docs, "doc_id long, text string"), labels, F.col("doc_id") < 800).where("doc_id >= 800").collect()
+    assert sum((x.score > 0.5) == (x.doc_id % 10 < 5) for x in got) >= 0.95 * len(got) == 190
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, quality int")
