@@ -2,9 +2,8 @@
 
 Benchmark passages become TF-IDF vectors; document frequencies come from all
 documents.  A randomised SVD, whose products are summed over executors, gives
-a small latent space.  Windows of every document that could be close enough to
-any passage are projected there and compared by cosine.  A window that comes
-near is checked on its words: the longest common subsequence must cover most
+a small latent space.  Windows of every document that hold any benchmark term
+are projected there and compared by cosine.  A window that comes near is checked on its words: the longest common subsequence must cover most
 of the passage, or a good part of it and its answer, the last sentence.
 """
 
@@ -38,6 +37,8 @@ LEAST_WORDS = 8
 PIECE = 48
 #: Passages that one search holds; a larger benchmark takes several.
 SLICE = 20_000
+#: Places in a passage's table of words; two words in one place only cost time.
+SLOTS = 1 << 12
 
 
 def _terms(w: W.Words) -> np.ndarray:
@@ -143,40 +144,61 @@ def _pieces(items: DataFrame) -> DataFrame:
 
 
 def _search(rows: DataFrame, p: Passages, vectors: np.ndarray, idf: np.ndarray, kind: str) -> DataFrame:
-    energy = (idf ** 2).astype(np.float64)
-    known = energy * (np.abs(vectors).sum(1) > 0)
-    norm = np.maximum(np.linalg.norm(p.latent, axis=1), 1e-9)
+    known = np.flatnonzero(np.abs(vectors).sum(1) > 0)
+    place = np.zeros(TERMS, np.int32)  # row of a known term in `weighted`; row 0 is for all others
+    place[known] = np.arange(1, len(known) + 1)
+    weighted = np.concatenate([np.zeros((1, vectors.shape[1]), np.float32), vectors[known] * idf[known, None]])
+    latent = (p.latent / np.maximum(np.linalg.norm(p.latent, axis=1, keepdims=True), 1e-9)).T
     items = pa.array(p.item)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        length = np.array([len(x) for x in p.words], np.int64)
+        holds = np.zeros((len(length), SLOTS), bool)
+        holds[np.repeat(np.arange(len(length)), length), np.concatenate([np.zeros(0, np.uint64), *p.words]) % np.uint64(SLOTS)] = True
+        reach = np.arange(WINDOW + 2 * length.max(initial=0))
         for b in cut(batches):
             w = W.words_of(b.column("text"), lower=True)
-            term = _terms(w)
             each = np.maximum((w.counts - WINDOW + STEP - 1) // STEP, 0) + (w.counts > 0)
             text = np.repeat(np.arange(b.num_rows), each)
-            start = w.first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(each) - each, each)) * STEP
+            turn = np.arange(len(text)) - np.repeat(np.cumsum(each) - each, each)
+            start = w.first[text] + turn * STEP
             end = np.minimum(start + WINDOW, w.first[text + 1])
-            run = lambda x: np.concatenate([[0], np.cumsum(x[term])])
-            mine, full = run(known), run(energy)
-            mine, full = mine[end] - mine[start], full[end] - full[start]
-            # the cosine can't exceed the share that known terms have in the window
-            near = np.flatnonzero(mine >= NEAR ** 2 * full)
+            # windows overlap, so each step of words is projected once and windows add up their steps
+            steps = -(-w.counts // STEP)
+            last = np.cumsum(steps)
+            row = np.zeros((int(steps.sum()) + 1, STEP), np.int32)
+            row.reshape(-1)[np.arange(len(w.hashes)) + np.repeat((last - steps) * STEP - w.first[:-1], w.counts)] = place[_terms(w)]
+            part = np.concatenate([weighted[row[a:a + 1024]].sum(1) for a in range(0, len(row), 1024)])
+            first = (last - steps)[text] + turn
+            none = len(row) - 1
+            slot = (w.hashes % np.uint64(SLOTS)).astype(np.int64)
             found: dict[tuple[int, int], tuple[float, int]] = {}
-            for a in range(0, len(near), 4096):
-                at = near[a:a + 4096]
-                size = end[at] - start[at]
-                t = term[np.minimum(start[at][:, None] + np.arange(WINDOW), end[at][:, None] - 1)]
-                x = np.matmul((idf[t] * (np.arange(WINDOW) < size[:, None]))[:, None], vectors[t])[:, 0]
-                cosine = x @ p.latent.T / norm / np.maximum(np.linalg.norm(x, axis=1), 1e-9)[:, None]
-                for k, i in zip(*np.nonzero(cosine >= NEAR)):
-                    d, words = text[at[k]], p.words[i]
-                    lo, hi = max(start[at[k]] - len(words), w.first[d]), min(end[at[k]] + len(words), w.first[d + 1])
-                    region = w.hashes[lo:hi]
+            for a in range(0, len(text), 4096):
+                at = np.arange(a, min(a + 4096, len(text)))
+                x = sum(part[np.where(first[at] + k < last[text[at]], first[at] + k, none)] for k in range(WINDOW // STEP))
+                size = np.linalg.norm(x, axis=1)
+                at, x = at[size > 0], x[size > 0] / size[size > 0, None]
+                cosine = x @ latent
+                window, piece = np.nonzero(cosine >= NEAR)
+                window = at[window]
+                low = np.maximum(start[window] - length[piece], w.first[text[window]])
+                high = np.minimum(end[window] + length[piece], w.first[text[window] + 1])
+                possible = [np.zeros(0, np.int64)]  # no subsequence is longer than the number of words that the passage has too
+                for c in range(0, len(window), 1 << 13):
+                    lo, hi, i = (x[c:c + (1 << 13), None] for x in (low, high, piece))
+                    near = lo + reach
+                    shared = (holds[i, slot[np.minimum(near, len(slot) - 1)]] & (near < hi)).sum(1)
+                    possible.append(c + np.flatnonzero(shared / length[i[:, 0]] >= REWORDED))
+                for c in np.concatenate(possible):
+                    k, i = window[c], piece[c]
+                    d, words, region = text[k], p.words[i], w.hashes[low[c]:high[c]]
+                    if (words[:, None] == region).any(1).sum() / len(words) < REWORDED:
+                        continue
                     share = common_subsequence(words, region) / len(words)
                     if share >= COPY or share >= REWORDED and common_subsequence(p.answer[i], region) >= ANSWER * len(p.answer[i]):
                         key = (int(d), int(i))
                         if share > found.get(key, (0.0, 0))[0]:
-                            found[key] = (share, int(start[at[k]] - w.first[d]))
+                            found[key] = (share, int(start[k] - w.first[d]))
             yield pa.RecordBatch.from_arrays([
                 b.column("id").take(pa.array([d for d, _ in found], pa.int32())), items.take(pa.array([i for _, i in found], pa.int32())),
                 pa.array([s for s, _ in found.values()], pa.float64()), pa.array([s for _, s in found.values()], pa.int64())], ["id", "item", "share", "word"])

@@ -48,6 +48,18 @@ def test_finds_copies_and_rewordings(spark):
     assert dc.find_leaks(df.limit(0), bench).collect() == [] == dc.find_leaks(df, bench.limit(0)).collect()
 
 
+def test_finds_short_copies_between_rare_words(spark):
+    """Passages of fairly common words, each between made-up words that no other text has."""
+    r = random.Random(6)
+    rare = lambda: "".join(r.choice("abcdefghij0123456789") for _ in range(12))
+    common = ["w%d" % i for i in range(300)]
+    items = [(i, " ".join(r.sample(common, r.randrange(8, 24)))) for i in range(60)]
+    docs = [(i, " ".join(r.sample(common, 12))) for i in range(1000, 4000)]
+    docs += [(i, " ".join([rare() for _ in range(r.randrange(30, 60))] + t.split() + [rare() for _ in range(40)])) for i, t in items]
+    got = dc.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {i for i, _ in items} == {x.doc_id for x in got.collect() if x.doc_id == x.item_id and x.share == 1}
+
+
 def test_recall_on_documents(spark, data_dir):
     """Against a search of each passage's text in each document."""
     docs, bench = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "benchmark"))
