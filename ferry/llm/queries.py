@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import decontamination, interpolated_lm, jaccard_join, licenses, mixing, quality, repetition, token_counts, token_files
+from ferry.llm import (collocations, decontamination, interpolated_lm, jaccard_join, licenses, mixing, quality, repetition, sharding, token_counts,
+                       token_files, whitening)
 from ferry.plans.workspace import run_dir
 
 
@@ -77,3 +78,35 @@ def write_and_sum(docs: DataFrame) -> DataFrame:
     path = run_dir(docs.sparkSession, "token-files")
     token_files.write_token_files(docs, word_tokenizer(), path, end_id=2)
     return token_files.token_file_sums(docs.sparkSession, path).withColumnRenamed("document", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest components of every embedding, whitened, and what the fit on all of them found.
+
+    Entries count in steps of 1/64.  Rows whose vector is null or holds a null
+    or an entry that is no finite number are left out.
+    """
+    finite = F.forall("embedding", lambda c: F.coalesce(F.abs(c.cast("double")) < float("inf"), F.lit(False)))
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = _table(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & finite).select("vec_id", steps.alias("x"))
+    fit = whitening.fit_whitening(vectors, "x", 32)
+    sums, shares = F.lit(fit.sums).cast("array<bigint>"), F.lit(fit.explained()).cast("array<double>")
+    square = lambda x: x * x
+    apart = F.aggregate(F.zip_with("x", sums, lambda x, s: square(fit.count * x - s)), F.lit(0).cast("long"), lambda a, b: a + b)
+    rows = vectors.where(F.size("x") == fit.dims).select("vec_id", apart.alias("deviation"), F.posexplode(fit.apply(vectors, "x")).alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.count).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(shares, "place").alias("explained"), F.lit(fit.identity_error(vectors, "x")).alias("identity_error"))
+
+
+def phrase_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def shard_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies among 16 shards, and where it would lie among 17."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    tree = sharding.even_tree(2, 2, 4)
+    grown = sharding.shard_of(F.col("doc_id"), sharding.with_new_region(tree))
+    return sharding.assign_shards(docs, tree).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
