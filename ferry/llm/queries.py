@@ -93,7 +93,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     sums, shares = F.lit(fit.sums).cast("array<bigint>"), F.lit(fit.explained()).cast("array<double>")
     square = lambda x: x * x
     apart = F.aggregate(F.zip_with("x", sums, lambda x, s: square(fit.count * x - s)), F.lit(0).cast("long"), lambda a, b: a + b)
-    rows = vectors.where(F.size("x") == fit.dims).select("vec_id", apart.alias("deviation"), F.posexplode(fit.apply(vectors, "x")).alias("place", "whitened"))
+    rows = vectors.where(F.size("x") == fit.dims).select("vec_id", apart.alias("deviation"), fit.apply(vectors, "x").alias("w")) \
+        .select("vec_id", "deviation", F.posexplode("w").alias("place", "whitened"))
     return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.count).cast("long").alias("n"), "deviation", "whitened",
                        F.get(shares, "place").alias("explained"), F.lit(fit.identity_error(vectors, "x")).alias("identity_error"))
 
