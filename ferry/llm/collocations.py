@@ -25,7 +25,9 @@ from ferry.session import ship_package
 #: Cells of the largest map.  In a larger corpus cells fill up, and more phrases than need be are counted by text.
 LARGEST_MAP = 1 << 30
 #: Cells that a task gathers before it hands them on.
-GATHERED = 1 << 23
+GATHERED = 1 << 22
+#: Text that a worker splits at once.
+BATCH_BYTES = 4 << 20
 _FLAT = np.arange(256, dtype=np.uint8)
 _FLAT[list(b".,;:!?\n\x0b\x0c\r")] = ord("\n")  # phrases end at these marks
 
@@ -99,7 +101,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
                                                pa.array([W.pack(np.minimum(times[edge[i]:edge[i + 1]], least)) for i in full], pa.binary())], ["range", "cells", "times"])
 
         seen, held = [], 0
-        for b in cut(batches):
+        for b in cut(batches, limit=BATCH_BYTES):
             seen.append(cells(Phrases(b.column("text"), b.column("key"), longest)))
             held += len(seen[-1])
             if held > GATHERED:
@@ -121,7 +123,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
     known = spark.sparkContext.broadcast(marks.reshape(-1))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in cut(batches):
+        for b in cut(batches, limit=BATCH_BYTES):
             p = Phrases(b.column("text"), b.column("key"), longest)
             cell = cells(p)
             often = np.flatnonzero(known.value[cell >> np.uint32(3)] >> (cell & np.uint32(7)).astype(np.uint8) & 1)
