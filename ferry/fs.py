@@ -14,6 +14,7 @@ executors inside ``mapInArrow`` closures.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 from dataclasses import dataclass, field
@@ -148,15 +149,32 @@ def open_output(mounts: MountTable, path: str):
 
 
 def move(mounts: MountTable, src: str, dst: str) -> None:
-    """Rename ``src`` over ``dst``, creating ``dst``'s parents first."""
+    """Rename ``src`` over ``dst``, creating ``dst``'s parents first.
+
+    The rename itself replaces an older file, so readers always find one.  Only
+    where the file system refuses that is the older file deleted first."""
     fs, s = mounts.resolve(src)
     fs2, d = mounts.resolve(dst)
     parent = posixpath.dirname(d)
     if parent:
         fs2.create_dir(parent, recursive=True)
-    if fs2.get_file_info(d).type == pafs.FileType.File:
+    try:
+        fs.move(s, d)
+    except OSError:
+        if {fs.get_file_info(s).type, fs2.get_file_info(d).type} != {pafs.FileType.File}:
+            raise
         fs2.delete_file(d)
-    fs.move(s, d)
+        fs.move(s, d)
+
+
+def digest(mounts: MountTable, path: str) -> tuple[int, str]:
+    """Size and md5 of a file's bytes."""
+    h, n = hashlib.md5(), 0
+    with open_input(mounts, path) as stream:
+        while chunk := stream.read(8 << 20):
+            h.update(chunk)
+            n += len(chunk)
+    return n, h.hexdigest()
 
 
 def delete_file(mounts: MountTable, path: str) -> None:

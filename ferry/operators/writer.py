@@ -165,7 +165,8 @@ def publish(manifest: DataFrame, mounts: ffs.MountTable, out_dir: str, *,
     resolving to one name the row with the greatest ``precedence`` wins; the
     others' staged files are deleted and they get no receipt.  Adds
     ``published`` (the final path) and replaces ``size`` by the size the file
-    system reports."""
+    system reports.  A file that is no longer staged must lie under its final
+    name with the very bytes that were staged; anything else is an error."""
     ship_package(manifest.sparkSession)
     out_dir = ffs.strip_one_slash(out_dir)
     if precedence:
@@ -190,9 +191,9 @@ def publish(manifest: DataFrame, mounts: ffs.MountTable, out_dir: str, *,
                     continue
                 if ffs.kind(mounts, staged) == "file":
                     ffs.move(mounts, staged, final)
+                elif ffs.kind(mounts, final) != "file" or ffs.digest(mounts, final) != (d["size"][i], d["md5"][i]):
+                    raise RuntimeError(f"the staged file for {final} is gone and was not published")
                 info = ffs.file_info(mounts, final)
-                if info.type != ffs.pafs.FileType.File:
-                    raise RuntimeError(f"{final} was neither staged nor published")
                 d["size"][i] = info.size
                 d["published"].append(final)
             yield pa.RecordBatch.from_pydict(d, schema=arrow_schema)

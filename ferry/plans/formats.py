@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.plans.workspace import run_dir
+from ferry.session import ship_package
 
 PERSON_FIELDS = [("id", "bigint"), ("fname", "string"), ("lname", "string"), ("age", "int"),
                  ("gender", "string"), ("score", "float"), ("total", "double")]
@@ -85,12 +86,14 @@ _REC_LINE = r'^\{' + _REC_PAIR + r'(?:,' + _REC_PAIR + r')*\}$'
 
 def _unescape(quoted: Column) -> Column:
     body = F.substring(quoted, F.lit(2), F.length(quoted) - 2)
-    s = F.replace(body, F.lit("\\\\"), F.lit("\u0000"))
-    s = F.replace(s, F.lit('\\"'), F.lit('"'))
-    s = F.replace(s, F.lit("\\n"), F.lit("\n"))
-    s = F.replace(s, F.lit("\\r"), F.lit("\r"))
-    s = F.replace(s, F.lit("\\t"), F.lit("\t"))
-    return F.replace(s, F.lit("\u0000"), F.lit("\\"))
+
+    def plain(s: Column) -> Column:
+        for escaped, char in (('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t")):
+            s = F.replace(s, F.lit(escaped), F.lit(char))
+        return s
+
+    # between escaped backslashes every backslash starts another escape
+    return F.array_join(F.transform(F.split(body, r"\\\\"), plain), "\\")
 
 
 def parse_record_text(lines: DataFrame, *, keep: list[str], fields=PERSON_FIELDS,
@@ -158,6 +161,7 @@ def _fmt(x) -> str:
 
 def format_record_text(df: DataFrame, fields=ROSTER_FIELDS) -> Column:
     """The ``{name=value,...}`` line of each row, fields in the given order."""
+    ship_package(df.sparkSession)
     parts = []
     for i, (name, kind) in enumerate(fields):
         c = F.col(name)

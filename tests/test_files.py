@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ferry import fs as ffs
@@ -105,6 +106,19 @@ def test_publish_is_repeatable(spark, tmp):
     assert sorted(os.listdir(tmp + "/out")) == ["a.txt", "b.txt"]
 
 
+def test_lost_staged_file_gives_no_receipt(spark, tmp):
+    df = spark.createDataFrame([(1, "a.txt", "new")], "seq long, name string, payload string")
+    out, mounts = "file://" + tmp + "/out", ffs.MountTable()
+    writer.stage_files(df, mounts, out + "/.ferry-staging-j", file_cols=["name"], name_col="name",
+                       order_col="seq", payload_col="payload").write.parquet("file://" + tmp + "/staged")
+    staged = spark.read.parquet("file://" + tmp + "/staged")
+    os.remove(staged.first()["staged"].removeprefix("file://"))
+    with open(tmp + "/out/a.txt", "w") as f:
+        f.write("old\n")  # as long as the new one
+    with pytest.raises(Exception, match="was not published"):
+        writer.publish(staged, mounts, out).collect()
+
+
 def test_copy_plan_orders_requests(spark, tmp):
     root = tmp + "/t"
     os.makedirs(root + "/src")

@@ -1,4 +1,7 @@
 import math
+import os
+import subprocess
+import sys
 
 from ferry.plans import formats
 
@@ -8,6 +11,7 @@ ODD = [
     (2, "tab\there", "back\\slash", None, "x", float("nan"), 1e7),
     (3, "line\nbreak\r", "  two  spaces ", -1, None, None, 0.1),
     (4, "", "Zoë", 150, "f", 1.5e-7, -0.0),
+    (5, "nul\0 \\\0", '\\\\n \\" \\', 1, "F", 1.0, 2.0),
 ]
 
 
@@ -78,3 +82,20 @@ def test_csv_keeps_empty_strings_and_spaces(spark, tmp):
     rows = [(1, ""), (2, None), (3, " a\t"), (4, 'x,"y"'), (5, "two\nlines")]
     f.export_csv(spark.createDataFrame(rows, "i int, s string"), tmp + "/csv")
     assert sorted(map(tuple, f.import_csv(spark, tmp + "/csv", "i int, s string").collect())) == rows
+
+
+def test_record_text_without_the_package_on_workers(tmp):
+    """Workers that start in another folder get the package from the session."""
+    top = os.path.dirname(os.path.dirname(os.path.abspath(formats.__file__)))
+    job = f"""
+import sys
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+sys.path.insert(0, {os.path.dirname(top)!r})
+from ferry.plans import formats
+df = spark.createDataFrame([(1, 0.5)], "n int, x double")
+print("LINE", df.select(formats.format_record_text(df, [("n", "int"), ("x", "double")])).first()[0])
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", job], cwd=tmp, env=env, capture_output=True, text=True, timeout=120)
+    assert "LINE {n=1,x=0.5}" in done.stdout, done.stderr[-2000:]
