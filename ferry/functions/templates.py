@@ -67,3 +67,8 @@ _BRACES = re.compile(r"\{([A-Za-z_][A-Za-z0-9_]*)\}")
 def fill_fields(template: str, values: dict) -> str:
     """Replace ``{column}`` placeholders with the given values."""
     return _BRACES.sub(lambda m: str(values[m.group(1)]), template)
+
+
+def field_names(template: str) -> list[str]:
+    """The columns that a template's ``{column}`` placeholders name."""
+    return _BRACES.findall(template)

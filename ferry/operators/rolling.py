@@ -10,9 +10,10 @@ tasks:
 - marker and count: marker segments cut into pieces of n rows
 
 Byte-size and time policies are recurrences: each cut depends on where the
-previous file opened.  They run as one ordered pass per channel
-(:func:`stage_sequential`), which assigns and writes in the same pass, keeping
-only the open file's counters in memory; channels run in parallel.
+previous file opened.  A channel of moderate size is one ordered pass
+(:func:`stage_sequential`), which assigns and writes at once, keeping only the
+open file's counters in memory.  Larger ones are cut by many tasks
+(:mod:`ferry.operators.chained`).
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry import fs as ffs
-from ferry.operators import scan
+from ferry.operators import chained, scan
 from ferry.session import ship_package
 from ferry.sources.files import default_partitions
 
@@ -94,7 +96,15 @@ def assign_sharded(df: DataFrame, width: int, key, out: str = "shard") -> DataFr
     return df.withColumn(out, F.pmod(k, F.lit(width)).cast("long"))
 
 
-# -- sequential policies -------------------------------------------------------
+# -- byte and time policies ----------------------------------------------------
+
+#: The column that holds a row's encoded length when chunks are cut.
+LENGTH = "_bytes"
+
+
+def _marked(table: pa.Table, marker: str | None) -> np.ndarray:
+    return np.flatnonzero(table.column(marker).fill_null(False).to_numpy()) if marker else np.zeros(0, np.int64)
+
 
 class BytesRule:
     """Close once the room left under ``limit`` is smaller than the row just
@@ -105,9 +115,23 @@ class BytesRule:
         _check_limit("bytes per file", limit)
         self.limit, self.overhead, self.marker = limit, overhead, marker
 
+    #: For cutting in chunks: the state before any row, and whether it is a time.
+    first, timed = 0, False
+
     def columns(self) -> list[str]:
         return [self.marker] if self.marker else []
 
+    def inputs(self) -> list[str]:
+        return [LENGTH, *self.columns()]
+
+    def chunk(self, table: pa.Table) -> chained.Chunk:
+        n = table.column(LENGTH).to_numpy().astype(np.int64)
+        end = np.cumsum(n + self.overhead)
+        closes = _marked(table, self.marker)
+        key = end + np.minimum(n, self.limit) if self.limit else np.full(len(n), chained.NONE)
+        key[closes] = chained.NONE
+        return chained.Chunk(key, end, self.limit, closes, end[closes], 1, int(end[-1]))
+
     def start(self):
         return {"size": 0}
 
@@ -124,14 +148,24 @@ class BytesRule:
 class TimeRule:
     """Each file is anchored at its first row with a non-null ``ts``; a row
     whose ts is at least anchor + ``seconds`` opens the next file and becomes
-    its anchor.  Rows with null or earlier ts stay in the open file."""
+    its anchor.  Rows with null or earlier ts stay in the open file.
+    Optionally also close after a marker row; the next file has its own anchor."""
+
+    first, timed = chained.NONE, True
 
-    def __init__(self, ts: str, seconds: float):
+    def __init__(self, ts: str, seconds: float, marker: str | None = None):
         _check_limit("time per file", seconds)
-        self.ts, self.us = ts, int(round(seconds * 1_000_000))
+        self.ts, self.us, self.marker = ts, int(round(seconds * 1_000_000)), marker
 
     def columns(self) -> list[str]:
-        return [self.ts]
+        return [self.ts, self.marker] if self.marker else [self.ts]
+
+    inputs = columns
+
+    def chunk(self, table: pa.Table) -> chained.Chunk:
+        ts = table.column(self.ts).cast(pa.int64()).fill_null(chained.NONE).to_numpy()
+        closes = _marked(table, self.marker)
+        return chained.Chunk(ts, ts, self.us - 1 if self.us else 1 << 61, closes, np.full(len(closes), chained.NONE), 0, 0)
 
     def start(self):
         return {"anchor": None}
@@ -150,7 +184,7 @@ class TimeRule:
         return False
 
     def after(self, state, row, nbytes) -> bool:
-        return False
+        return bool(self.marker and row.get(self.marker))
 
 
 def _micros(t) -> int:

@@ -20,16 +20,21 @@ MAX_BUCKETS = 4096
 BUCKET = "_bucket"
 
 
-def add_buckets(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def add_buckets(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCKET, *, buckets: int | None = None) -> DataFrame:
     """Add ``_bucket``, a value-range bucket of the integer column ``order``
-    that is monotone in it.  One small aggregate job sizes the buckets."""
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if n == 0 or lo is None:
+    that is monotone in it.  One small aggregate job sizes the buckets.
+
+    The ranges divide the middle of the values evenly; the outermost hundredth
+    joins the first and the last bucket, so that a few values far away from all
+    others do not put the rest into one bucket."""
+    stats = df.agg(F.percentile_approx(order, F.array(F.lit(0.005), F.lit(0.995)), F.lit(1000)).alias("ends"),
+                   F.count(F.lit(1)).alias("n")).first()
+    if not stats["ends"]:
         return df.withColumn(BUCKET, F.lit(0).cast("long"))
-    buckets = max(1, min(MAX_BUCKETS, -(-n // rows_per_bucket)))
+    lo, hi = stats["ends"]
+    buckets = buckets or max(1, min(MAX_BUCKETS, -(-stats["n"] // rows_per_bucket)))
     width = max(1, -(-(hi - lo + 1) // buckets))
-    return df.withColumn(BUCKET, F.expr(f"(`{order}` - {int(lo)}) div {int(width)}").cast("long"))
+    return df.withColumn(BUCKET, F.expr(f"greatest(0, least({buckets - 1}, (`{order}` - {int(lo)}) div {int(width)}))").cast("long"))
 
 
 def _bucket_offsets(summary: DataFrame, by: list[str], sums: list[str]) -> DataFrame:

@@ -3,7 +3,8 @@
 ``export(...)`` is the one entry for every rolling sink.  Closed-form policies
 (count, marker, name change, marker with count, one file per group, shards)
 assign ``file_no`` with distributed scans and then use the parallel writer;
-byte-size and time policies cut and write in one ordered pass per channel.
+byte-size and time policies cut and write in one ordered pass per channel, or
+in parallel chunks where a channel is large.
 All of them stage files, store a manifest, publish by rename and return the
 stored receipts.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ferry import fs as ffs
 from ferry.functions import templates
-from ferry.operators import rolling, scan, writer
+from ferry.operators import chained, rolling, scan, writer
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,7 @@ class Bytes:
 class Time:
     ts: str
     seconds: float
+    marker: str | None = None
 
 
 SEQUENTIAL = (Bytes, Time)
@@ -91,6 +93,29 @@ def _name_column(template: str | None, name_col: str | None, by: list[str]) -> C
     return F.concat(*parts)
 
 
+def _literal_name(template: str, by: list[str]) -> Column | None:
+    """The name as an expression of ``by`` and ``file_no``, if the template needs nothing else of a file."""
+    rest = template.replace("%FILENUM", "")
+    fields = templates.field_names(template)
+    if any(t in rest for t in templates.TOKENS) or not set(fields) <= set(by):
+        return None
+    return F.replace(_name_column(template, None, by), F.lit("%FILENUM"), F.col("file_no").cast("string"))
+
+
+def _cut_in_chunks(df: DataFrame, mounts: ffs.MountTable, staging_dir: str, rule, chunks: int, *, by: list[str], order: str,
+                   payload: str, template: str, mode: str, encoding: str, partitions: int | None) -> DataFrame:
+    """Stage files by a byte or time rule with many tasks for each group; rows as from :func:`rolling.stage_sequential`."""
+    wide = mode == "lines" and encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8")
+    need = df.select(*dict.fromkeys([*by, order, payload, *rule.columns()]),
+                     (F.length(payload) if wide else F.octet_length(payload)).cast("long").alias(rolling.LENGTH))
+    named = chained.assign_by_rule(need, rule, by=by, order=order, chunks=chunks).withColumn("file_name", _literal_name(template, by))
+    files = writer.stage_files(named, mounts, staging_dir, file_cols=by + ["file_no"], name_col="file_name", order_col=order,
+                               payload_col=payload, mode=mode, encoding=encoding, partitions=partitions,
+                               last_cols=("open_ts", *([rule.marker] if rule.marker else [])))
+    marked = F.coalesce(F.col(rule.marker), F.lit(False)) if rule.marker else F.lit(False)
+    return files.withColumn("by_marker", marked).drop(*([rule.marker] if rule.marker else []))
+
+
 def with_file_names(assigned: DataFrame, *, by: list[str], order: str, template: str | None = None,
                     name_col: str | None = None, ts: str | None = None, channel: str | None = None,
                     time_if_null: str | None = "19700101_000000", **literals) -> DataFrame:
@@ -116,7 +141,7 @@ def export(df: DataFrame, mounts: ffs.MountTable, out_dir: str, job_dir: str, po
            by: list[str] = (), order: str = "seq", payload: str = "payload",
            template: str | None = None, name_col: str | None = None, ts: str | None = None,
            mode: str = "lines", encoding: str = "UTF-8", collisions: str = "last",
-           partitions: int | None = None) -> DataFrame:
+           partitions: int | None = None, chunk_rows: int = chained.CHUNK_ROWS) -> DataFrame:
     """Write ``df`` as rolling files under ``out_dir`` and return the receipts:
     ``by``, ``file_no``, ``file_name`` (relative), ``n_rows``, ``size``,
     ``md5``, ``first_<order>``, ``last_<order>``, ``published`` and, where the
@@ -125,6 +150,9 @@ def export(df: DataFrame, mounts: ffs.MountTable, out_dir: str, job_dir: str, po
     With ``collisions='last'`` a later file that resolves to an earlier file's
     name replaces it and only the later one is reported.  That holds within a
     group of ``by``; a name shared by two groups is an error.
+
+    Byte and time policies take a group of up to ``chunk_rows`` rows in one
+    pass and cut larger ones in chunks of that size; the files are the same.
     """
     by = list(by)
     spark = df.sparkSession
@@ -136,12 +164,19 @@ def export(df: DataFrame, mounts: ffs.MountTable, out_dir: str, job_dir: str, po
         if "%TIME" in template:
             raise ValueError("byte and time policies support %FILENUM and {column} fields")
         rule = (rolling.BytesRule(policy.limit, 1 if mode == "lines" else 0, policy.marker)
-                if isinstance(policy, Bytes) else rolling.TimeRule(policy.ts, policy.seconds))
+                if isinstance(policy, Bytes) else rolling.TimeRule(policy.ts, policy.seconds, policy.marker))
+        if _literal_name(template, by) is None:
+            raise ValueError("byte and time policies name files by %FILENUM and the columns of by")
+        largest = (df.groupBy(*by).count().agg(F.max("count")).first()[0] if by else df.count()) or 0
+        chunks = -(-largest // chunk_rows)
 
         def namer(group: dict, no: int, _t=template) -> str:
             return templates.expand_literal(templates.fill_fields(_t, group), no)
 
         def make(staging_dir):
+            if chunks > 1:
+                return _cut_in_chunks(df, mounts, staging_dir, rule, chunks, by=by, order=order, payload=payload,
+                                      template=template, mode=mode, encoding=encoding, partitions=partitions)
             return rolling.stage_sequential(df, mounts, staging_dir, rule, by=by, order=order,
                                             payload=payload, namer=namer, mode=mode, encoding=encoding,
                                             partitions=partitions)
@@ -150,8 +185,9 @@ def export(df: DataFrame, mounts: ffs.MountTable, out_dir: str, job_dir: str, po
                              partitions=partitions)
 
     assigned = assign(df, policy, by=by, order=order)
-    named = with_file_names(assigned, by=by, order=order, template=template, name_col=name_col, ts=ts,
-                            channel=by[0] if by else None)
+    name = _literal_name(template, by) if template and name_col is None else None
+    named = assigned.withColumn("file_name", name) if name is not None else with_file_names(
+        assigned, by=by, order=order, template=template, name_col=name_col, ts=ts, channel=by[0] if by else None)
     last_cols = (policy.column,) if isinstance(policy, MarkerCount) else ()
     receipts = writer.write_files(named, mounts, out_dir, job_dir, file_cols=by + ["file_no"],
                                   name_col="file_name", order_col=order, payload_col=payload, mode=mode,

@@ -94,6 +94,12 @@ def roll_marker_with_count(spark: SparkSession, sf_dir: str) -> DataFrame:
                    template=PART).select(*GLOBAL_COLS, "by_marker")
 
 
+def roll_marker_with_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per channel: close on a marker or after an hour of event time, whichever comes first."""
+    return _export(spark, sf_dir, "roll_marker_with_time", ex.Time("ts", ROLL_SECONDS, "is_last"), by=["channel"],
+                   template=CHANNEL_PART).select(*CHANNEL_COLS, "open_ts", "by_marker")
+
+
 def roll_marker_with_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per channel: close on a marker or when the room left under 1 MiB is too small."""
     return _export(spark, sf_dir, "roll_marker_with_bytes", ex.Bytes(ROLL_BYTES_PER_CHANNEL, "is_last"),
