@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ferry.operators import scan
 from ferry.plans.workspace import run_dir
@@ -139,13 +140,19 @@ def _row(table: pa.Table, by: list[str], at: int, f: Steps) -> pa.Table:
                      "files": pa.array([_blob(f.files)], pa.binary()), "shift": [f.shift]})
 
 
-def _first_states(functions: DataFrame, by: list[str], start: int, fan: int) -> DataFrame:
-    """For each chunk the state that it begins with and the number of files started before it."""
+def _first_states(functions: DataFrame, by: list[str], start: int, fan: int, earlier: DataFrame | None) -> DataFrame:
+    """For each chunk the state that it begins with and the number of files started before it.
+
+    ``earlier`` (``by``, ``state``, ``before``) holds groups that go on from another table.
+    """
     spark = functions.sparkSession
     keys = [functions.schema[c] for c in by]
     functions = functions.withColumn("up", F.expr(f"at div {fan}"))
 
-    def walk(table: pa.Table, state: int, before: int) -> pa.Table:
+    def walk(table: pa.Table, above: pa.Table | None = None) -> pa.Table:
+        state, before = (above.column(c)[0].as_py() for c in ("state", "before")) if above and above.num_rows else (start, 0)
+        if not table.num_rows:  # a group without new rows
+            return to_arrow_schema(T.StructType(keys + _STATE)).empty_table()
         at = sorted(table.column("at").to_pylist())
         states, files = [], []
         for f in _steps(table):
@@ -157,7 +164,10 @@ def _first_states(functions: DataFrame, by: list[str], start: int, fan: int) ->
                          "at": pa.array(at, pa.int64()), "state": pa.array(states, pa.int64()), "before": pa.array(files, pa.int64())})
 
     if functions.agg(F.max("up")).first()[0] in (None, 0):
-        return functions.groupBy(*by, "up").applyInArrow(lambda t: walk(t, start, 0), T.StructType(keys + _STATE))
+        if earlier is None:
+            return functions.groupBy(*by, "up").applyInArrow(lambda t: walk(t), T.StructType(keys + _STATE))
+        first = earlier.select(*by, F.lit(0).cast("long").alias("up"), "state", "before")
+        return functions.groupBy(*by, "up").cogroup(first.groupBy(*by, "up")).applyInArrow(lambda t, e: walk(t, e), T.StructType(keys + _STATE))
 
     def combine(table: pa.Table) -> pa.Table:
         first, *rest = _steps(table)
@@ -167,19 +177,21 @@ def _first_states(functions: DataFrame, by: list[str], start: int, fan: int) ->
 
     path = run_dir(spark, "chained")
     functions.groupBy(*by, "up").applyInArrow(combine, T.StructType(keys + _FUNCTION)).write.parquet(path)
-    above = _first_states(spark.read.parquet(path), by, start, fan).withColumnRenamed("at", "up")
-    return functions.groupBy(*by, "up").cogroup(above.groupBy(*by, "up")).applyInArrow(
-        lambda t, a: walk(t, a.column("state")[0].as_py(), a.column("before")[0].as_py()), T.StructType(keys + _STATE))
+    above = _first_states(spark.read.parquet(path), by, start, fan, earlier).withColumnRenamed("at", "up")
+    return functions.groupBy(*by, "up").cogroup(above.groupBy(*by, "up")).applyInArrow(lambda t, a: walk(t, a), T.StructType(keys + _STATE))
 
 
-def assign_by_rule(df: DataFrame, rule, *, by: list[str], order: str, chunks: int, fan: int = FAN) -> DataFrame:
-    """Add ``file_no``, from 0 in each group, and ``open_ts``, the time that a file's limit counts from.
+def assign_by_rule(df: DataFrame, rule, *, by: list[str], order: str, chunks: int, fan: int = FAN,
+                   earlier: DataFrame | None = None) -> DataFrame:
+    """Add ``file_no``, from 0 in each group, ``open_ts``, the time that a file's limit counts from, and
+    ``closed``, which is true on a last row that leaves no file open.
 
     The rows of each group are dealt to ``chunks`` ranges of ``order``.
 
     ``rule.chunk(table)`` turns the ordered rows of a chunk into a :class:`Chunk`;
     ``rule.inputs()`` names the columns that it reads.  Rows tied on ``order`` are
-    taken to be copies of each other.
+    taken to be copies of each other.  Groups in ``earlier`` (``by``, ``state``,
+    ``before``) go on with a file that rows before these have left open.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -194,12 +206,14 @@ def assign_by_rule(df: DataFrame, rule, *, by: list[str], order: str, chunks: in
     path = run_dir(spark, "chained")
     narrow = rows.select(*dict.fromkeys([*keys, order, *rule.inputs()]))
     narrow.groupBy(*keys).applyInArrow(function, T.StructType(key_fields + _FUNCTION)).write.parquet(path)
-    first = _first_states(spark.read.parquet(path), by, rule.first, fan).withColumnRenamed("at", scan.BUCKET)
+    first = _first_states(spark.read.parquet(path), by, rule.first, fan, earlier).withColumnRenamed("at", scan.BUCKET)
 
     schema = T.StructType([f for f in rows.schema.fields if f.name != scan.BUCKET]
-                          + [T.StructField("file_no", T.LongType()), T.StructField("open_ts", T.TimestampType())])
+                          + [T.StructField("file_no", T.LongType()), T.StructField("open_ts", T.TimestampType()), T.StructField("closed", T.BooleanType())])
 
     def number(table: pa.Table, state: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return to_arrow_schema(schema).empty_table()
         table = table.sort_by(order)
         x = state.column("state")[0].as_py()
         starts, at, states = rule.chunk(table).follow(x)
@@ -208,6 +222,7 @@ def assign_by_rule(df: DataFrame, rule, *, by: list[str], order: str, chunks: in
         now = np.concatenate([[x], states])[np.searchsorted(at, place, "right")]
         anchor = pa.array(now, pa.int64(), mask=now == NONE) if rule.timed else pa.nulls(len(now), pa.int64())
         return table.drop_columns([scan.BUCKET]).append_column("file_no", pa.array(no, pa.int64())) \
-            .append_column("open_ts", anchor.cast(pa.timestamp("us", "UTC")))
+            .append_column("open_ts", anchor.cast(pa.timestamp("us", "UTC"))) \
+            .append_column("closed", pa.array((place == len(place) - 1) & (len(starts) > 0 and starts[-1] == len(place))))
 
     return rows.groupBy(*keys).cogroup(first.groupBy(*keys)).applyInArrow(number, schema)

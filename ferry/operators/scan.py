@@ -102,3 +102,16 @@ def change_numbers(df: DataFrame, by: list[str], order: str, key: str, name: str
                                      + F.col("_head")).alias("_off"))
     out = join_groups(local, offsets, part)
     return out.select(*[c for c in df.columns if c != BUCKET], (F.col("_off") + F.col("_loc")).alias(name))
+
+
+def last_before(df: DataFrame, by: list[str], order: str, value: str, name: str) -> DataFrame:
+    """Add the last ``value`` that is not null among earlier rows of the same
+    ``by`` group in ``order``; null if there is none.  A group may be of any size."""
+    df = add_buckets(df, order)
+    part = by + [BUCKET]
+    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ends = df.groupBy(*part).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_end"))
+    wb = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*part, F.last("_end", ignorenulls=True).over(wb).alias("_carried"))
+    out = join_groups(df.withColumn("_own", F.last(value, ignorenulls=True).over(w)), carried, part)
+    return out.withColumn(name, F.coalesce("_own", "_carried")).drop("_own", "_carried", BUCKET)
