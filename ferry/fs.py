@@ -135,11 +135,22 @@ def kind(mounts: MountTable, path: str) -> str:
     return "missing"
 
 
-def open_input(mounts: MountTable, path: str):
+def open_input(mounts: MountTable, path: str, start: int = 0):
+    """Read a file from byte ``start`` on; what lies before it is not read."""
+    if start:
+        f = open_file(mounts, path)
+        f.seek(min(start, f.size()))
+        return f
     fs, p = mounts.resolve(path)
     return fs.open_input_stream(p, compression=None)
 
 
+def open_file(mounts: MountTable, path: str):
+    """A file that can be read from any position."""
+    fs, p = mounts.resolve(path)
+    return fs.open_input_file(p)
+
+
 def open_output(mounts: MountTable, path: str):
     fs, p = mounts.resolve(path)
     parent = posixpath.dirname(p)

@@ -75,6 +75,43 @@ def iter_chunks(stream, gunzip: bool) -> Iterator[bytes]:
         yield b
 
 
+def line_start(f, at: int) -> int:
+    """Where the first line that begins at byte ``at`` or later begins; the size of the file if none does."""
+    size = f.size()
+    if at <= 0 or at >= size:
+        return max(0, min(at, size))
+    f.seek(at - 1)  # if that byte ends a line, the next one begins at `at`
+    place = at - 1
+    while chunk := f.read(64 << 10):
+        ends = [i for i in (chunk.find(b"\n"), chunk.find(b"\r")) if i >= 0]
+        if ends:
+            place += min(ends)
+            return place + (2 if f.read_at(2, place) == b"\r\n" else 1)
+        place += len(chunk)
+    return size
+
+
+def range_chunks(f, low: int, high: int) -> Iterator[bytes]:
+    """The bytes of all lines that begin from ``low`` to before ``high``.
+
+    Neighbouring ranges share no line and leave none out.  Only for encodings
+    in which the bytes of CR and LF stand for nothing else."""
+    at, end = line_start(f, low), line_start(f, high)
+    f.seek(at)
+    while at < end and (chunk := f.read(min(CHUNK, end - at))):
+        at += len(chunk)
+        yield chunk
+
+
+def count_lines(chunks: Iterator[bytes]) -> int:
+    """Number of lines in the bytes, by the rules above."""
+    n, last = 0, b"\n"
+    for chunk in chunks:
+        n += chunk.count(b"\n") + chunk.count(b"\r") - chunk.count(b"\r\n") - (last == b"\r" and chunk[:1] == b"\n")
+        last = chunk[-1:]
+    return n + (last not in (b"\r", b"\n"))
+
+
 def iter_lines(chunks: Iterator[bytes], encoding: str = "utf-8",
                strip_bom: bool = True) -> Iterator[str]:
     """Decode byte chunks and yield lines, in constant memory per line."""

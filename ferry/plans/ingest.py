@@ -57,15 +57,16 @@ def report_invalid(dirs: DataFrame, mounts: ffs.MountTable, *, dir_col: str = "d
 
 def scan_and_read(dirs: DataFrame, mounts: ffs.MountTable, *, dir_col: str = "dir_path",
                   pattern_col: str | None = "pattern", encoding_col: str | None = "encoding",
-                  keep: Iterable[str] = (), with_mtime: bool = False) -> DataFrame:
+                  keep: Iterable[str] = (), with_mtime: bool = False, split_bytes: int | None = None) -> DataFrame:
     """Lines of every matching file: ``keep``, ``path``, (``mtime``),
-    ``line_no``, ``line``.  Files are decoded with the row's encoding."""
+    ``line_no``, ``line``.  Files are decoded with the row's encoding; those
+    above ``split_bytes`` are read by many tasks."""
     keep = list(keep)
     extra = ([encoding_col] if encoding_col else [])
     found = scan(dirs, mounts, dir_col=dir_col, pattern_col=pattern_col, keep=keep + extra)
     carry = keep + (["mtime"] if with_mtime else []) + extra
     lines = rd.read_lines(found.select(*carry, "path"), mounts, "path", encoding_col=encoding_col,
-                          keep=keep + (["mtime"] if with_mtime else []))
+                          keep=keep + (["mtime"] if with_mtime else []), split_bytes=split_bytes)
     return lines
 
 

@@ -84,8 +84,7 @@ def _open(mounts: ffs.MountTable, place: str, packed: bool) -> pa.NativeFile:
     if packed:
         with ffs.open_input(mounts, place) as f:
             return pa.BufferReader(b"".join(text.iter_chunks(f, True)))
-    fs, path = mounts.resolve(place)
-    return fs.open_input_file(path)
+    return ffs.open_file(mounts, place)
 
 
 def follow_files(notices: DataFrame, mounts: ffs.MountTable, job_dir: str, *, by: str = "dir_id", version: str = "file_id",
