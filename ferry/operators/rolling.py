@@ -115,8 +115,8 @@ class BytesRule:
         _check_limit("bytes per file", limit)
         self.limit, self.overhead, self.marker = limit, overhead, marker
 
-    #: For cutting in chunks: the state before any row, and whether it is a time.
-    first, timed = 0, False
+    #: For cutting in chunks: the state before any row, whether it is a time, and what of a file it counts.
+    first, timed, measure = 0, False, "size"
 
     def columns(self) -> list[str]:
         return [self.marker] if self.marker else []
@@ -145,6 +145,24 @@ class BytesRule:
         return self.limit > 0 and self.limit - state["size"] < nbytes
 
 
+class CountRule:
+    """Close after ``rows`` rows."""
+
+    first, timed, marker, measure = 0, False, None, "n_rows"
+
+    def __init__(self, rows: int):
+        _check_limit("rows per file", rows)
+        self.rows = rows
+
+    def inputs(self) -> list[str]:
+        return []
+
+    def chunk(self, table: pa.Table) -> chained.Chunk:
+        end = np.arange(1, table.num_rows + 1)
+        none = np.zeros(0, np.int64)
+        return chained.Chunk(end if self.rows else np.full(len(end), chained.NONE), end, self.rows - 1, none, none, 1, len(end))
+
+
 class TimeRule:
     """Each file is anchored at its first row with a non-null ``ts``; a row
     whose ts is at least anchor + ``seconds`` opens the next file and becomes
