@@ -60,9 +60,26 @@ MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
 """
 
 
+GPL2_ONLY = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License version 2 as
+ * published by the Free Software Foundation.
+"""
+
+
+def test_identifier_lines(spark):
+    cases = {"# SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"], "// SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Classpath-exception-2.0) AND BSD-3-Clause\nint": [
+        "MIT", "GPL-2.0-only", "BSD-3-Clause"], "SPDX-License-Identifier: MIT\nReleased under the MIT License.": ["MIT"], "SPDX-License-Identifier:": []}
+    got = L.license_scan(spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")).collect()
+    assert {list(cases)[r.doc_id]: r.licenses for r in got} == cases
+
+
 def test_standard_headers(spark):
     want = [(GPL3, "GPL-3.0-or-later"), (GPL2, "GPL-2.0-or-later"), (GPL2.replace("version 2", "version 3"), "GPL-3.0-or-later"),
-            (LGPL, "LGPL-2.1-or-later"), (MPL, "MPL-2.0"), (APACHE, "Apache-2.0")]
+            (LGPL, "LGPL-2.1-or-later"), (MPL, "MPL-2.0"), (APACHE, "Apache-2.0"),
+            (GPL3.replace("General", "Affero General", 1), "AGPL-3.0-or-later"), (GPL2_ONLY, "GPL-2.0-only"),
+            (GPL2.replace("either version 2 of the License, or\n * (at your option) any later version", "version 2 of the License"), "GPL-2.0-only"),
+            (BSD + "3. Neither the name of Some Company, Inc. nor the names of its contributors\n   may be used to endorse or promote products derived\n"
+             "   from this software without specific prior written permission.\n", "BSD-3-Clause")]
     texts = [(i, "/* Copyright (C) 2020 Somebody */\n\n" + text + "\nint main;") for i, (text, _) in enumerate(want)]
     got = {r.doc_id: r for r in L.license_scan(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     for i, (_, name) in enumerate(want):
@@ -71,7 +88,7 @@ def test_standard_headers(spark):
 
 
 def test_every_rule_finds_its_sentences(spark):
-    texts = [(i, ".\n\n".join(L.SENTENCES[s] for s in ids) + ".") for i, (_, ids) in enumerate(L.RULES)]
+    texts = [(i, ".\n\n".join(L.SENTENCES.get(s) or " Someone ".join(L.NAMED[s]) for s in ids) + ".") for i, (_, ids) in enumerate(L.RULES)]
     for r in L.license_scan(spark.createDataFrame(texts, "doc_id long, text string")).collect():
         name, ids = L.RULES[r.doc_id]
         assert (r.sentences, r.licenses) == (ids, [name]), r
