@@ -3,8 +3,10 @@
 Benchmark passages become TF-IDF vectors; document frequencies come from all
 documents.  A randomised SVD, whose products are summed over executors, gives
 a small latent space.  Windows of every document that hold any benchmark term
-are projected there and compared by cosine.  A window that comes near is checked on its words: the longest common subsequence must cover most
-of the passage, or a good part of it and its answer, the last sentence.
+are projected there and compared by cosine.  A window that comes near is checked on its words:
+the longest common subsequence must cover most of the passage, or a good part of
+it and its answer, the last sentence.  Very short passages are found as exact
+word sequences.
 """
 
 from __future__ import annotations
@@ -31,8 +33,10 @@ COMMON = 20
 NEAR = 0.45
 #: Least share of a passage's words, in order: alone, or together with its answer.
 COPY, REWORDED, ANSWER = 0.75, 0.55, 0.6
-#: Passages with fewer words say too little to be found.
-LEAST_WORDS = 8
+#: Passages with fewer words have too few terms for a search by meaning; exact copies of them are found, down to SHORTEST words.
+LEAST_WORDS, SHORTEST = 8, 3
+#: Short passages that one search holds.
+SHORT_SLICE = 1_000_000
 #: Longer passages are searched in pieces of so many words.
 PIECE = 48
 #: Passages that one search holds; a larger benchmark takes several.
@@ -206,6 +210,39 @@ def _search(rows: DataFrame, p: Passages, vectors: np.ndarray, idf: np.ndarray,
     return rows.mapInArrow(run, f"id {dict(rows.dtypes)['id']}, item {kind}, share double, word long")
 
 
+def _short(items: DataFrame) -> DataFrame:
+    """(item, size, key) of passages with SHORTEST to LEAST_WORDS - 1 words; equal word sequences have equal keys."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            w = W.words_of(b.column("text"), lower=True)
+            at = np.flatnonzero((w.counts >= SHORTEST) & (w.counts < LEAST_WORDS))
+            keys = np.array([W.ngrams(w.hashes[w.first[i]:w.first[i + 1]], w.counts[i])[0] for i in at], np.uint64)
+            yield pa.RecordBatch.from_arrays([b.column("item").take(pa.array(at)), pa.array(w.counts[at]), pa.array(keys.view(np.int64))], ["item", "size", "key"])
+
+    return items.mapInArrow(run, f"item {dict(items.dtypes)['item']}, size long, key long")
+
+
+def _copies(rows: DataFrame, short: DataFrame) -> DataFrame:
+    """(id, key, word): where texts hold the word sequence of a short passage, the first place of each."""
+    known = {r["size"]: np.sort(np.array(r["keys"], np.int64).view(np.uint64)) for r in short.groupBy("size").agg(F.collect_set("key").alias("keys")).collect()}
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in cut(batches):
+            w = W.words_of(b.column("text"), lower=True)
+            owner, who, keys, place = w.owner(), [], [], []
+            for n, own in known.items():
+                grams = W.ngrams(w.hashes, n)
+                at = np.flatnonzero((own[np.minimum(np.searchsorted(own, grams), len(own) - 1)] == grams) & (owner[:len(grams)] == owner[n - 1:][:len(grams)]))
+                _, first = np.unique(W.mix(grams[at] + owner[at].astype(np.uint64)), return_index=True)
+                who.append(owner[at[first]])
+                keys.append(grams[at[first]])
+                place.append(at[first] - w.first[owner[at[first]]])
+            yield pa.RecordBatch.from_arrays([b.column("id").take(pa.array(np.concatenate(who))), pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(place))],
+                                             ["id", "key", "word"])
+
+    return rows.mapInArrow(run, f"id {dict(rows.dtypes)['id']}, key long, word long")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text") -> DataFrame:
     """(id, item, share, word): documents that hold a benchmark passage, exact or reworded.
@@ -213,8 +250,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     share: how much of the passage, in words and in order, stands near `word`,
     the document's word where the best window begins; for passages of over
     PIECE words, of the best piece.  Letter case A-Z is ignored.  Null and
-    empty texts hold nothing; passages under LEAST_WORDS words are not
-    searched.  Repeated documents or passages are found each by itself, one
+    empty texts hold nothing.  Passages under LEAST_WORDS words are found where
+    a text holds the same words in a row; those under SHORTEST words say
+    nothing about where a text comes from and are not searched.  Repeated documents or passages are found each by itself, one
     row for a pair of ids.  An empty table on either side gives no rows.
     """
     ship_package(docs.sparkSession)
@@ -235,5 +273,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         latent = np.add.reduceat(vectors[term] * idf[term, None], words.first[:-1], axis=0) if len(term) else np.zeros((0, vectors.shape[1]), np.float32)
         found = _search(rows, Passages(part.column("item").to_pylist(), of(words), of(answers), latent), vectors, idf, kind)
         out = found if out is None else out.unionByName(found)
+    short = stored(_short(items), "short-passages")
+    parts = -(-short.count() // SHORT_SLICE)
+    for k in range(parts):
+        part = short.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == k)
+        copies = _copies(rows, part).join(part, "key").select("id", "item", F.lit(1.0).alias("share"), "word")
+        out = copies if out is None else out.unionByName(copies)
     best = out.groupBy("id", "item").agg(F.max(F.struct("share", "word")).alias("best"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.share", "best.word")

@@ -67,3 +67,11 @@ def test_recall_on_documents(spark, data_dir):
     want = {(d, i) for d, t in rows for i, p in items if p and t and p in t and len(p.split()) >= dc.LEAST_WORDS}
     got = {(x.doc_id, x.item_id) for x in dc.find_leaks(docs, bench).collect()}
     assert want and len(got & want) >= 0.9 * len(want) and len(got - want) <= 3, (len(want), got - want)
+
+
+def test_short_passages_as_exact_sequences(spark):
+    items = [(1, "What is 7 times 8"), (2, "name the red planet"), (3, "Yes"), (4, "what is 7 times 8"), (5, None), (6, "one two three four five six seven")]
+    docs = [(1, "intro WHAT is 7\ntimes 8 end"), (2, "what is 7 or 8 times"), (3, "name the red"), (4, "planet name the red planet name the red planet"), (5, None),
+            (6, "yes"), (7, "one two three four five six seven")]
+    got = dc.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1.0, 1), (1, 4, 1.0, 1), (4, 2, 1.0, 1), (7, 6, 1.0, 0)]
