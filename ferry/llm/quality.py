@@ -153,7 +153,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     pooled = stored(document_vectors(rows, word_vectors(rows)), "document-vectors")
     marked = labels.where(learn & F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
-    sample = pooled.join(marked, "id").orderBy(F.xxhash64("id"), "id", "label").limit(MOST_LABELLED).select("vector", "label").collect()
+    # ids below this hash hold the sample and a little more, so that tasks send no more than that
+    share = min(1.0, 1.2 * MOST_LABELLED / max(1, marked.count()))
+    below = F.xxhash64("id") <= F.lit(min((1 << 63) - 1, int((1 << 64) * share) - (1 << 63)))
+    sample = pooled.join(marked.where(below), "id").orderBy(F.xxhash64("id"), "id", "label").limit(MOST_LABELLED).select("vector", "label").collect()
     y = np.array([r["label"] for r in sample])
     net = None
     if len(set(y.tolist())) > 1:
