@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.llm import words as W
-from ferry.llm.tables import cut, stored
+from ferry.llm.tables import cut, release_memory, stored
 from ferry.session import ship_package
 
 #: Cells of the largest map.  In a larger corpus cells fill up, and more phrases than need be are counted by text.
 LARGEST_MAP = 1 << 30
 #: Cells that a task gathers before it hands them on.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 #: Text that a worker splits at once.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 _FLAT = np.arange(256, dtype=np.uint8)
 _FLAT[list(b".,;:!?\n\x0b\x0c\r")] = ord("\n")  # phrases end at these marks
 
@@ -40,7 +40,7 @@ class Phrases:
         flat = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(_FLAT[data])])
         self.words = w = W.words_of(flat, lower=True)
         owner = w.owner()
-        piece = np.cumsum(w.data == ord("\n"), dtype=np.int64)[w.starts] if len(w.starts) else w.starts
+        piece = np.cumsum(w.data == ord("\n"), dtype=np.int32)[w.starts] if len(w.starts) else w.starts
         lang = langs.to_numpy(zero_copy_only=False).view(np.uint64)
         at, size, key = [], [], []
         for n in range(1, longest + 1):
@@ -109,6 +109,8 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
                 seen, held = [], 0
         if held:
             yield sums(seen)
+        del seen
+        release_memory()
 
     def full(table: pa.Table) -> pa.Table:
         total = np.zeros(width, np.int64)
@@ -131,6 +133,8 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
             which = often[first]
             yield pa.RecordBatch.from_arrays([b.column("lang").take(pa.array(p.owner[p.at[which]])), p.text(which), pa.array(times)], ["lang", "phrase", "n"])
             yield pa.RecordBatch.from_arrays([b.column("lang"), pa.nulls(b.num_rows, pa.string()), pa.array(p.words.counts)], ["lang", "phrase", "n"])
+            del p, cell, often, first, times, which
+        release_memory()
 
     counts = rows.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= least) | F.col("phrase").isNull())
