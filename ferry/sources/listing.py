@@ -120,7 +120,9 @@ def check_patterns(dirs: DataFrame, pattern_col: str = "pattern") -> None:
         F.max(F.regexp(F.lit(""), F.concat(F.lit("\\A(?:"), p, F.lit(")\\z")))).alias("x"))
     try:
         probe.collect()
-    except Exception as e:  # Spark raises the JVM's PatternSyntaxException
+    except Exception as e:
+        if "PatternSyntax" not in str(e) and "INVALID_PARAMETER_VALUE.PATTERN" not in str(e):
+            raise  # the table itself could not be read
         raise ValueError(f"a pattern in '{pattern_col}' does not compile: {e}") from None
 
 
