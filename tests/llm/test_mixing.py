@@ -3,7 +3,9 @@
 import random
 from collections import defaultdict
 
-from ferry.llm.mixing import mixed, mixed_sizes
+import numpy as np
+
+from ferry.llm.mixing import SLACK, mixed, mixed_sizes
 
 
 def plain_targets(size, weights, share, most):
@@ -53,3 +55,46 @@ def test_empty_and_wordless(spark):
     assert mixed_sizes(spark.createDataFrame([], schema), [1], 1.0).collect() == []
     got = mixed_sizes(spark.createDataFrame([(1, None, None), (2, "a", "")], schema), [1], 1.5).collect()
     assert [(r.size, r.target, r.taken) for r in got] == [(0, 0.0, 0)] * 2
+
+
+def plain_rates(rows, target, most):
+    """Entropy balancing document by document: each multiplier in turn is found by halving, until none moves."""
+    size = np.array([n for _, n in rows], float)
+    band = np.array([next(k for k in range(16) if n < 4 ** (k + 1)) for _, n in rows])
+    of = np.array([s for s, _ in rows])
+    parts = [(of == s, t, 0.0) for s, t in target.items()]
+    parts += [(band == b, t, SLACK * t) for b in set(band) for t in [size[band == b].sum() / size.sum() * sum(target.values())]]
+    x = np.zeros(len(parts))
+    while True:
+        before = x.copy()
+        for k, (rows_, goal, slack) in enumerate(parts):
+            others = sum(x[j] * parts[j][0] for j in range(len(parts)) if j != k)[rows_]
+            lo, hi = -20.0, 20.0
+            for _ in range(50):
+                x[k] = (lo + hi) / 2
+                much = (size[rows_] * np.minimum(most, np.exp(others + x[k]))).sum() - goal + slack * x[k] > 0
+                lo, hi = (lo, x[k]) if much else (x[k], hi)
+        if np.abs(x - before).max() < 1e-8:
+            return np.minimum(most, np.exp(sum(v * p[0] for v, p in zip(x, parts))))
+
+
+def test_rates_balance_sources_and_lengths(spark):
+    r = random.Random(8)
+    rows = [(s, int(r.lognormvariate(m, 1)) + 1) for s, m in (("long", 5), ("mid", 4), ("short", 2)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, s, "w " * n) for i, (s, n) in enumerate(rows)], "doc_id long, source string, text string")
+    got = sorted(mixed_sizes(docs, [1, 4, 2], 0.6).collect())
+    whole = {rows[x.doc_id][0] for x in got if x.target == 2 * x.source_size}
+    assert whole == {"short"} and all(x.rate == 2 for x in got if rows[x.doc_id][0] == "short")
+    got = [x for x in got if rows[x.doc_id][0] != "short"]
+    rows = rows[:len(got)]
+    want = plain_rates(rows, {rows[x.doc_id][0]: x.target for x in got}, 2)
+    assert len({round(x.rate, 6) for x in got if rows[x.doc_id][0] == "mid"}) > 1
+    for x, rate in zip(got, want):
+        assert abs(x.rate - rate) < 1e-5, (rows[x.doc_id], x, rate)
+
+
+def test_columns_named_like_the_plan(spark):
+    docs = spark.createDataFrame([(i, "a", "one two", i, i, "x") for i in range(9)],
+                                 "doc_id long, source string, text string, copies int, size int, src string")
+    got = mixed(docs, [1], 2.0)
+    assert got.columns == docs.columns and sorted(got.collect()) == sorted(docs.collect() * 2)
