@@ -23,9 +23,21 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    copies = jaccard_join.near_duplicates(docs).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of near duplicates.
+
+    Rows that repeat an id are told apart by their texts; of rows that repeat
+    both, one stays.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    found = jaccard_join.near_duplicates(docs.select(key.alias("key"), "text"), id_col="key")
+    copies = found.where("key != component_id").select("key").distinct()
+    kept = keyed.join(copies, "key", "left_anti")
+    repeated = stored(found.where("key = component_id").groupBy("key").count().where("count > 1").select("key"), "repeated-rows")
+    if repeated.isEmpty():
+        return kept.select("row.*")
+    once = kept.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    return kept.join(repeated, "key", "left_anti").select("row.*").unionByName(once.select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm import words as W
-from ferry.llm.tables import cut, stored
+from ferry.llm.tables import cut, joined, stored
 from ferry.operators.components import components
 from ferry.session import ship_package
 
@@ -239,13 +239,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col
     links = stored(_compare(prints, around, sets, percent), "set-links")
     groups = components(links.where("b is not null"))
     counts = links.groupBy("a").agg(F.sum("n").alias("n_links")).where("n_links > 0")
-    member = prints.join(groups, prints["print"] == groups["node"], "left").join(counts, prints["print"] == counts["a"], "left") \
-        .select("id", "size", F.coalesce("comp", "print").alias("comp"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    member = stored(member, "set-members")
-    least = member.where("size > 0").groupBy("comp").agg(F.min("id").alias("least"))
-    joined = member.where("size > 0").join(least, "comp").select("id", "size", "least", "n_links") \
+    facts = groups.withColumnRenamed("node", "print").join(counts.withColumnRenamed("a", "print"), "print", "left")
+    member = stored(joined(prints, facts, "print").select("id", "size", F.coalesce("comp", "print").alias("comp"),
+                                                          F.coalesce("n_links", F.lit(0)).alias("n_links")), "set-members")
+    some = member.where("size > 0")
+    least = some.groupBy("comp").agg(F.min("id").alias("least"))
+    out = joined(some, least, "comp").select("id", "size", "least", "n_links") \
         .unionByName(member.where("size = 0").select("id", "size", F.col("id").alias("least"), "n_links"))
-    return joined.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.col("least").alias("component_id"), "n_links")
+    return out.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.col("least").alias("component_id"), "n_links")
 
 
 def _sets_of(rows: DataFrame, around: DataFrame, shingle: int) -> DataFrame:

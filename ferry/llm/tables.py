@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ferry.plans.workspace import run_dir
 
@@ -55,6 +56,21 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def joined(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """`rows` with what `facts` holds for their `key`, or nulls; `facts` has one row per key.
+
+    Keys that hold a thousandth of all rows or more, of which there are at most
+    a thousand, take their facts by broadcast, so their rows stay spread.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("n"))
+    least = max(1000, -(-rows.count() // 1000))
+    hot = [r[key] for r in counts.where((F.col("n") >= least) & F.col(key).isNotNull()).select(key).collect()]
+    if not hot:
+        return rows.join(facts, key, "left")
+    at = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    return rows.where(~at).join(facts.where(~at), key, "left").unionByName(rows.where(at).join(F.broadcast(facts.where(at)), key, "left"))
+
+
 def summed(parts: DataFrame, size: int, block: int = 1 << 15) -> np.ndarray:
     """Add up arrays of `size` numbers that tasks computed, given as rows (at int, data binary of float64).
 
