@@ -28,8 +28,8 @@ from ferry.session import ship_package
 
 #: Context buckets: 0 for unseen contexts, then one per doubling of the frequency.
 BUCKETS = 48
-#: The weights are learned on one block in so many.
-LEARN_EVERY = 8
+#: Fewest blocks: the weights are learned on each block by the counts of all others.
+LEAST_BLOCKS = 8
 #: Steps per doubling in which probabilities are kept for learning the weights.
 FINE = 4
 _ONE = np.uint64(1)
@@ -116,7 +116,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text_col).cast("string").alias("text"))
     kind = dict(rows.dtypes)["id"]
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    blocks = max(LEARN_EVERY, -(-size // block_bytes))
+    blocks = max(LEAST_BLOCKS, -(-size // block_bytes))
     ranges = blocks
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
 
@@ -167,8 +167,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         cell, times = np.unique((bucket << 40 | (step[:, 0] + 1) << 20 | (step[:, 1] + 1))[learn], return_counts=True)
         return pa.table({"cell": pa.array(cell), "times": pa.array(times)})
 
-    learn_from = lambda t: t.where(F.col("block") % LEARN_EVERY == 0)
-    cells = learn_from(rows).groupBy("block").cogroup(learn_from(totals).groupBy("block")).applyInArrow(evidence, "cell long, times long") \
+    cells = rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(evidence, "cell long, times long") \
         .groupBy("cell").agg(F.sum("times").alias("times")).toPandas()  # bounded by buckets and steps
     cell = cells["cell"].to_numpy(np.int64)
     steps = np.stack([cell >> 20 & 0xFFFFF, cell & 0xFFFFF], 1) - 1
