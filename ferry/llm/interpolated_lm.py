@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm import words as W
-from ferry.llm.tables import stored
+from ferry.llm.tables import stored, tidied
 from ferry.session import ship_package
 
 #: Context buckets: 0 for unseen contexts, then one per doubling of the frequency.
@@ -146,8 +146,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                          "counts": pa.array([W.pack(sums[place[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary()),
                          "tokens": pa.array([int(words.sum())] + [0] * (n - 1)), "words": pa.array([int((words > 0).sum())] + [0] * (n - 1))})
 
-    totals = stored(rows.groupBy("block").applyInArrow(count, "range int, block int, keys binary, own binary")
-                    .groupBy("range").applyInArrow(total, "range int, block int, counts binary, tokens long, words long"), "word-counts")
+    totals = stored(rows.groupBy("block").applyInArrow(lambda t: tidied(count(t)), "range int, block int, keys binary, own binary")
+                    .groupBy("range").applyInArrow(lambda t: tidied(total(t)), "range int, block int, counts binary, tokens long, words long"), "word-counts")
     known = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("words"), F.lit(0)).alias("words")).first()
     tokens, words = known.tokens, known.words
 
@@ -167,7 +167,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         cell, times = np.unique((bucket << 40 | (step[:, 0] + 1) << 20 | (step[:, 1] + 1))[learn], return_counts=True)
         return pa.table({"cell": pa.array(cell), "times": pa.array(times)})
 
-    cells = rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(evidence, "cell long, times long") \
+    cells = rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(lambda t, c: tidied(evidence(t, c)), "cell long, times long") \
         .groupBy("cell").agg(F.sum("times").alias("times")).toPandas()  # bounded by buckets and steps
     cell = cells["cell"].to_numpy(np.int64)
     steps = np.stack([cell >> 20 & 0xFFFFF, cell & 0xFFFFF], 1) - 1
@@ -190,4 +190,4 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                                      pa.array(np.add.reduceat(base, at)), pa.array(np.add.reduceat(np.log10(chance), at))], names)
 
     return rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        score, f"`{id_col}` {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        lambda t, c: tidied(score(t, c)), f"`{id_col}` {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
