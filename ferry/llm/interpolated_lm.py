@@ -129,11 +129,18 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         edges = np.searchsorted(group, np.arange(ranges + 1))
         full = np.flatnonzero(np.diff(edges))
         cut = [slice(edges[k], edges[k + 1]) for k in full]
-        return pa.table({"range": pa.array(full.astype(np.int32)), "block": pa.array(np.full(len(full), table.column("block")[0].as_py(), np.int32)),
-                         "keys": pa.array([W.pack(np.diff(b.keys[c], prepend=np.uint64(0))) for c in cut], pa.binary()),
-                         "own": pa.array([W.pack(b.own[c]) for c in cut], pa.binary())})
+        learn = np.repeat(table.column("training").to_numpy(), np.diff(b.edges))
+        pair, at, times = np.unique(b.pair[learn], return_index=True, return_counts=True)
+        held_out = np.concatenate([np.diff(pair, prepend=0), b.word[learn][at], b.context[learn][at], times])
+        no = table.column("block")[0].as_py()
+        return pa.table({"range": pa.array(np.append(full, -1 - no).astype(np.int32)), "block": pa.array(np.full(len(full) + 1, no, np.int32)),
+                         "keys": pa.array([*(W.pack(np.diff(b.keys[c], prepend=np.uint64(0))) for c in cut), W.pack(held_out)], pa.binary()),
+                         "own": pa.array([*(W.pack(b.own[c]) for c in cut), b""], pa.binary())})
 
     def total(table: pa.Table) -> pa.Table:
+        if table.column("range")[0].as_py() < 0:  # a block's own pairs, kept as they are to learn from
+            none = pa.array([0])
+            return pa.table({"range": table.column("range"), "block": table.column("block"), "counts": table.column("keys"), "tokens": none, "words": none})
         keys = [np.cumsum(W.unpack(k), dtype=np.uint64) for k in table.column("keys").to_pylist()]
         own = np.concatenate([W.unpack(k) for k in table.column("own").to_pylist()]).astype(np.int64)
         different, place = np.unique(np.concatenate(keys), return_inverse=True)
@@ -156,18 +163,19 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         blobs = table.column("counts").to_pylist()
         return np.concatenate([W.unpack(blobs[k]) for k in order]).astype(np.int64)
 
-    def evidence(texts: pa.Table, counts: pa.Table) -> pa.Table:
+    def evidence(table: pa.Table) -> pa.Table:
         """How often the block's training tokens meet each bucket and estimates, without the block's own counts."""
-        b = block(texts)
-        rest = counts_of(counts) - b.own
-        own_words = b.own[(b.keys & _ONE) == _ONE].sum()
-        bucket, e = b.estimates(rest, tokens - int(own_words), words)
-        learn = np.repeat(texts.column("training").to_numpy(), np.diff(b.edges))
+        pairs = np.array(table.column("range").to_numpy() < 0)
+        pair, word, context, times = W.unpack(table.filter(pa.array(pairs)).column("counts")[0].as_py()).astype(np.int64).reshape(4, -1)
+        pair = np.cumsum(pair)
+        count = counts_of(table.filter(pa.array(~pairs)))
+        own = (np.bincount(word, times, len(count)) + np.bincount(pair, times, len(count))).astype(np.int64)
+        bucket, e = Block(own, word, pair, context, own, own).estimates(count - own, tokens - int(times.sum()), words)
         step = np.where(e[:, :2] > 0, np.round(-np.log2(np.maximum(e[:, :2], 1e-300)) * FINE), -1).astype(np.int64)
-        cell, times = np.unique((bucket << 40 | (step[:, 0] + 1) << 20 | (step[:, 1] + 1))[learn], return_counts=True)
-        return pa.table({"cell": pa.array(cell), "times": pa.array(times)})
+        cell, place = np.unique(bucket << 40 | (step[:, 0] + 1) << 20 | (step[:, 1] + 1), return_inverse=True)
+        return pa.table({"cell": pa.array(cell), "times": pa.array(np.bincount(place, times, len(cell)).astype(np.int64))})
 
-    cells = rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(lambda t, c: tidied(evidence(t, c)), "cell long, times long") \
+    cells = totals.groupBy("block").applyInArrow(lambda t: tidied(evidence(t)), "cell long, times long") \
         .groupBy("cell").agg(F.sum("times").alias("times")).toPandas()  # bounded by buckets and steps
     cell = cells["cell"].to_numpy(np.int64)
     steps = np.stack([cell >> 20 & 0xFFFFF, cell & 0xFFFFF], 1) - 1
@@ -189,5 +197,5 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                                      pa.array(np.add.reduceat((c > 0).astype(np.int64), at)), pa.array(np.full(n, tokens)),
                                      pa.array(np.add.reduceat(base, at)), pa.array(np.add.reduceat(np.log10(chance), at))], names)
 
-    return rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+    return rows.groupBy("block").cogroup(totals.where("range >= 0").groupBy("block")).applyInArrow(
         lambda t, c: tidied(score(t, c)), f"`{id_col}` {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
