@@ -100,7 +100,7 @@ def learn_weights(bucket: np.ndarray, estimates: np.ndarray, times: np.ndarray,
     return weights / weights.sum(1, keepdims=True)
 
 
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 4 << 20) -> DataFrame:
     """Score every text by a model of the rows for which `training` is true.
 
     Returns (id, training, n_tokens, n_known, train_tokens, base_score, score).
@@ -117,7 +117,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     kind = dict(rows.dtypes)["id"]
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     blocks = max(LEAST_BLOCKS, -(-size // block_bytes))
-    ranges = blocks
+    ranges = -(-blocks // 2)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
 
     def block(table: pa.Table) -> Block:
