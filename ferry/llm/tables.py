@@ -26,12 +26,6 @@ def release_memory() -> None:
         trim(0)
 
 
-def tidied(result: pa.Table) -> pa.Table:
-    """A group's result, once what it took to compute it has been given back."""
-    release_memory()
-    return result
-
-
 def cut(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 8 << 20, most: int = 1 << 14) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece hold about `limit` bytes; one longer text is a piece of its own.
 
