@@ -110,7 +110,7 @@ def _cut_in_chunks(df: DataFrame, mounts: ffs.MountTable, staging_dir: str, rule
                      (F.length(payload) if wide else F.octet_length(payload)).cast("long").alias(rolling.LENGTH))
     named = chained.assign_by_rule(need, rule, by=by, order=order, chunks=chunks).withColumn("file_name", _literal_name(template, by))
     files = writer.stage_files(named, mounts, staging_dir, file_cols=by + ["file_no"], name_col="file_name", order_col=order,
-                               payload_col=payload, mode=mode, encoding=encoding, partitions=partitions,
+                               payload_col=payload, mode=mode, encoding=encoding, partitions=partitions, shared=True,
                                last_cols=("open_ts", *([rule.marker] if rule.marker else [])))
     marked = F.coalesce(F.col(rule.marker), F.lit(False)) if rule.marker else F.lit(False)
     return files.withColumn("by_marker", marked).drop(*([rule.marker] if rule.marker else []))
@@ -192,7 +192,7 @@ def export(df: DataFrame, mounts: ffs.MountTable, out_dir: str, job_dir: str, po
     receipts = writer.write_files(named, mounts, out_dir, job_dir, file_cols=by + ["file_no"],
                                   name_col="file_name", order_col=order, payload_col=payload, mode=mode,
                                   encoding=encoding, last_cols=last_cols, precedence=precedence,
-                                  partitions=partitions)
+                                  partitions=partitions, shared=not isinstance(policy, (Count, MarkerCount)))
     if last_cols:
         receipts = receipts.withColumn("by_marker", F.coalesce(F.col(policy.column), F.lit(False))) \
             .drop(policy.column)
