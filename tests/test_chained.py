@@ -88,3 +88,9 @@ def test_files_of_a_hot_channel(spark, tmp, policy):
         micros = lambda t: None if t is None else int(t.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
         assert [(x.first_seq, x.n_rows, micros(x.open_ts), x.by_marker) for x in mine] == [tuple(f) for f in plain(part, rule)]
         assert mine[0].file_name == f"{c or 'none'}-0"
+
+
+def test_chunks_hold_as_many_rows_where_values_have_gaps(spark):
+    df = spark.range(6000).selectExpr("id + (id div 2000) * 1000000000 AS seq")
+    sizes = [r["count"] for r in chained.scan.add_buckets(df, "seq", buckets=12).groupBy(chained.scan.BUCKET).count().collect()]
+    assert len(sizes) == 12 and max(sizes) < 1000
