@@ -85,6 +85,7 @@ def restore(spark: SparkSession, mounts: ffs.MountTable, store: str, name: str)
     if not writer.is_stored(spark, f"{store}/backups/{name}"):
         raise ValueError(f"there is no complete backup {name!r}")
     rows = spark.read.parquet(f"{store}/backups/{name}")
+    rows = rows.repartition(default_partitions(rows), "holder", "pack_no")  # the table is small, what it refers to is not
     return packs.unpack_files(rows, mounts, F.concat(F.lit(f"{store}/contents/"), "holder", F.lit("/packs"))).select("path", "content")
 
 
